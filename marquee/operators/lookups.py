@@ -62,7 +62,10 @@ def _search_texts(texts: DataFrame) -> DataFrame:
         segments.alias("segments"),
     ).withColumn(
         "gram_size",
-        F.least(F.lit(GRAM), F.array_max(F.transform("segments", lambda s: F.length(s)))),
+        F.when(
+            F.size("segments") > 0,
+            F.least(F.lit(GRAM), F.array_max(F.transform("segments", lambda s: F.length(s)))),
+        ),
     )
 
 

@@ -1,0 +1,2 @@
+-- top_actor_full_cast: see marquee.plans.queries.top_actor_full_cast
+WITH c AS (SELECT actor_1_name AS actor_name, gross FROM movie_catalog WHERE actor_1_name IS NOT NULL UNION ALL SELECT actor_2_name, gross FROM movie_catalog WHERE actor_2_name IS NOT NULL UNION ALL SELECT actor_3_name, gross FROM movie_catalog WHERE actor_3_name IS NOT NULL) SELECT actor_name, count(*) AS appearances, sum(gross) AS total_gross FROM c WHERE gross IS NOT NULL GROUP BY actor_name ORDER BY total_gross DESC, actor_name LIMIT 1
