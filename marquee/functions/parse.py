@@ -57,6 +57,28 @@ def parse_text(raw: Column) -> Column:
     return F.when(~is_missing_token(raw), raw)
 
 
+def number_text(raw: Column) -> Column:
+    """The number inside a raw value ('' when it is a token or not a number)."""
+    return F.when(~is_missing_token(raw), _number_text(raw)).otherwise(F.lit(""))
+
+
+def double_from_number(num: Column) -> Column:
+    """Double from :func:`number_text` output (NULL for '')."""
+    return F.when(num != "", num.try_cast("double"))
+
+
+def whole_from_number(num: Column) -> Column:
+    """Bigint from :func:`number_text` output: whole values only."""
+    as_double = num.try_cast("double")
+    digits_only = F.translate(num, "0123456789+-", "") == ""
+    return F.when(num == "", F.lit(None).cast("bigint")).when(
+        digits_only, num.try_cast("bigint")
+    ).when(
+        (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(9.2e18)),
+        as_double.cast("bigint"),
+    )
+
+
 def parse_column(name: str, raw: Column) -> Column:
     """Typed value of one of the 28 movie columns."""
     if name in WHOLE_COLUMNS:

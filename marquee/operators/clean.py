@@ -14,7 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.parse import is_missing_token, parse_column, parse_double, parse_whole
+from marquee.functions.parse import (
+    double_from_number,
+    is_missing_token,
+    number_text,
+    parse_double,
+    parse_text,
+    parse_whole,
+    whole_from_number,
+)
 from marquee.functions.text import normalize_name
 from marquee.schema import (
     DEFAULT_FILLS,
@@ -23,6 +31,7 @@ from marquee.schema import (
     MOVIE_COLUMN_NAMES,
     NUMERIC_COLUMNS,
     REQUIRED_COLUMNS,
+    TEXT_COLUMNS,
     WHOLE_COLUMNS,
     ZERO_FILLED_COLUMNS,
 )
@@ -92,27 +101,70 @@ def check_headers(
     )
 
 
+def header_mask(column_names: Column) -> Column:
+    """One bit per canonical movie column, set when the header holds it."""
+    bits = [
+        F.when(F.array_contains(column_names, name), F.lit(1 << i)).otherwise(F.lit(0))
+        for i, name in enumerate(MOVIE_COLUMN_NAMES)
+    ]
+    total = bits[0].cast("bigint")
+    for b in bits[1:]:
+        total = total + b
+    return total
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the input has fewer splits.
+
+    Typing a line is CPU work; an input of a few large files would otherwise
+    be typed by a few tasks. With many input splits (the usual case at scale)
+    this adds nothing to the plan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Typed feed lines joined with what each file's header says.
 
     Output: src_file, src_line, the 28 typed movie columns, then landed_at and
     file_valid (header validation) for ordering and filtering. A movie column
     absent from the file's normalized header is NULL.
+
+    The file table contributes one row per file (landing time, validity and
+    a bitmask of the columns its header holds), so the join adds three small
+    values to each line. Each numeric value's number is extracted once, in a
+    first projection, and typed in a second.
     """
     manifest = check_headers(files, keep=["landed_at"]).select(
-        "src_file", "landed_at", "column_names", F.col("valid").alias("file_valid")
+        "src_file", "landed_at", F.col("valid").alias("file_valid"),
+        header_mask(F.col("column_names")).alias("_mask"),
     )
-    joined = rows.join(manifest, "src_file")
-    typed = [
-        F.when(
-            F.array_contains("column_names", name), parse_column(name, F.col(name))
-        ).alias(name)
-        for name in MOVIE_COLUMN_NAMES
-    ]
-    return joined.select(
-        "src_file", F.col("src_line").cast("bigint").alias("src_line"), *typed,
-        "landed_at", "file_valid",
+    joined = spread(rows).join(manifest, "src_file")
+    present = {
+        name: (F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0)
+        for i, name in enumerate(MOVIE_COLUMN_NAMES)
+    }
+    staged = joined.select(
+        "src_file", F.col("src_line").cast("bigint").alias("src_line"), "landed_at", "file_valid",
+        *[
+            F.when(present[name], parse_text(F.col(name))).alias(name)
+            for name in TEXT_COLUMNS
+        ],
+        *[
+            F.when(present[name], number_text(F.col(name))).otherwise(F.lit("")).alias(name)
+            for name in NUMERIC_COLUMNS
+        ],
     )
+    typed = []
+    for name in MOVIE_COLUMN_NAMES:
+        if name in TEXT_COLUMNS:
+            typed.append(F.col(name))
+        elif name in WHOLE_COLUMNS:
+            typed.append(whole_from_number(F.col(name)).alias(name))
+        else:
+            typed.append(double_from_number(F.col(name)).alias(name))
+    return staged.select("src_file", "src_line", *typed, "landed_at", "file_valid")
 
 
 def extract_movies(lines: DataFrame) -> DataFrame:
