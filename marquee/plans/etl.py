@@ -155,3 +155,21 @@ def file_counts(lines: DataFrame, files: DataFrame, lineage: DataFrame) -> DataF
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_clean", "n_inserted")],
         )
     )
+
+
+def refresh_day(
+    spark: SparkSession,
+    rows: DataFrame,
+    files: DataFrame,
+    table_path: str,
+    day: str,
+    cleaned_csv_path: str | None = None,
+) -> EtlResult:
+    """The scheduled daily job: run the ETL over the files landed on one UTC day.
+
+    The load id is the day, so rerunning a day finds its load committed and
+    appends nothing. Days must run in date order for ids to follow source order.
+    """
+    day_files = files.where(utc_date(F.col("landed_at")) == F.lit(day).cast("date"))
+    day_rows = rows.join(day_files.select("src_file"), "src_file", "left_semi")
+    return run_etl(spark, day_rows, day_files, table_path, cleaned_csv_path, "load", f"day-{day}")
