@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.text import like_contains_regex
+from marquee.operators.clean import spread
 from marquee.operators.positions import with_position
 from marquee.schema import STORED_COLUMN_NAMES
 
@@ -88,10 +89,14 @@ def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
         ).alias("gram"),
     )
     needed = text_grams.select("gram").distinct()
-    titled = movies.where(F.col("movie_title").isNotNull()).select(
+    titled = spread(movies.where(F.col("movie_title").isNotNull())).select(
         "id", F.lower("movie_title").alias("lt"), "movie_title"
     )
-    all_grams = F.array_distinct(F.concat(*[_grams(F.col("lt"), g) for g in range(1, GRAM + 1)]))
+    # Gram sizes in use: at most GRAM small integers, plus NULL for texts
+    # made only of wildcards.
+    kinds = {r[0] for r in searched.select("gram_size").distinct().collect()}
+    sizes = sorted(k for k in kinds if k is not None)
+    all_grams = F.array_distinct(F.concat(*[_grams(F.col("lt"), g) for g in sizes or [GRAM]]))
     title_grams = titled.select("id", "movie_title", F.explode(all_grams).alias("gram")).join(
         needed, "gram", "left_semi"
     )
@@ -109,6 +114,8 @@ def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
     )
     literal_answers = literal.select("text").join(found, "text", "left")
 
+    if None not in kinds:
+        return literal_answers
     wild_only = searched.where(F.col("gram_size").isNull()).select(
         "text",
         (F.length("pattern") - F.length(F.replace(F.col("pattern"), F.lit("_"), F.lit("")))).alias("min_len"),

@@ -32,7 +32,7 @@ from marquee.schema import (
 from marquee.sources import exports as X
 from marquee.sources import movie_table, tables
 from marquee.sources.csv_files import read_movie_csv, write_movie_csv
-from marquee.sources.storage import new_workspace
+from marquee.sources.storage import checkpointed, new_workspace
 from marquee.streaming import ingest as ST
 from marquee.streaming import lookups as SL
 
@@ -157,7 +157,7 @@ def save_cleaned_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _seeded_table(spark, data_dir, "daily-refresh")
     files = tables.feed_files(spark, data_dir)
-    lines = C.parse_lines(tables.feed_rows(spark, data_dir), files)
+    lines = checkpointed(spark, C.parse_lines(tables.feed_rows(spark, data_dir), files))
     etl.load_new_movies(spark, C.clean_lines(lines), table, load_id="backfill")
     lineage = etl.appended_lineage(spark, table, "backfill")
     return etl.daily_counts(lines, files, lineage)
@@ -433,4 +433,5 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.combine_sections(R.profile_sections(clean_movies(spark, data_dir)))
+    cleaned = checkpointed(spark, clean_movies(spark, data_dir))
+    return R.combine_sections(R.profile_sections(cleaned))

@@ -28,6 +28,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(spark: SparkSession, df):
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Cuts the lineage of a frame that several later jobs read, so they do not
+    each recompute it, and survives the loss of executors.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder path under the shared folder."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
