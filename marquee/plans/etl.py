@@ -173,3 +173,23 @@ def refresh_day(
     day_files = files.where(utc_date(F.col("landed_at")) == F.lit(day).cast("date"))
     day_rows = rows.join(day_files.select("src_file"), "src_file", "left_semi")
     return run_etl(spark, day_rows, day_files, table_path, cleaned_csv_path, "load", f"day-{day}")
+
+
+def run_etl_from_csv(
+    spark: SparkSession,
+    landing_root: str,
+    files: DataFrame,
+    table_path: str | None,
+    cleaned_csv_path: str | None,
+    until: str = "load",
+    load_id: str | None = None,
+) -> EtlResult:
+    """:func:`run_etl` over landed CSV files, each read with its own header.
+
+    ``files`` is the landing manifest (src_file relative to ``landing_root``,
+    landed_at, header).
+    """
+    from marquee.sources.landing_csv import read_landed_csv
+
+    rows = read_landed_csv(spark, landing_root, files)
+    return run_etl(spark, rows, files, table_path, cleaned_csv_path, until, load_id)

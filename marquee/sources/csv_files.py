@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.parse import parse_column
-from marquee.schema import MOVIE_COLUMN_NAMES, RAW_MOVIE_SCHEMA
+from marquee.schema import MOVIE_COLUMN_NAMES, MOVIE_TYPES, RAW_MOVIE_SCHEMA
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -53,3 +53,26 @@ def read_movie_csv(spark: SparkSession, path: str, multi_line: bool = True) -> D
         .csv(path)
     )
     return raw.select(*[parse_column(c, F.col(c)).alias(c) for c in MOVIE_COLUMN_NAMES])
+
+
+def read_csv_with_header(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read CSV files sharing one header into the 28 typed movie columns.
+
+    Header names are normalized (strip, lower-case, spaces to '_'; two names
+    that normalize alike are an error); movie columns the header lacks are
+    NULL and other columns are dropped. For a landing area whose files have
+    different headers, use :func:`marquee.sources.landing_csv.read_landed_csv`.
+    """
+    from marquee.operators.clean import normalize_columns
+
+    raw = normalize_columns(
+        spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", "true" if multi_line else "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+    return raw.select(*[
+        (parse_column(c, F.col(c)) if c in raw.columns else F.lit(None).cast(MOVIE_TYPES[c])).alias(c)
+        for c in MOVIE_COLUMN_NAMES
+    ])
