@@ -48,7 +48,7 @@ class EtlResult:
 def load_new_movies(
     spark: SparkSession,
     clean: DataFrame,
-    table_path: str,
+    table: "movie_table.MovieTable | str",
     load_id: str | None = None,
     year_style: str = "float",
 ) -> LoadResult:
@@ -62,19 +62,20 @@ def load_new_movies(
     under a new id finds every key stored and appends nothing.
     """
     load_id = load_id or uuid.uuid4().hex
-    if path_exists(spark, movie_table.load_path(table_path, load_id)):
+    table = movie_table.as_table(table)
+    if path_exists(spark, movie_table.load_path(table.path, load_id)):
         committed = False
     else:
-        stored = movie_table.read_table(spark, table_path)
+        stored = table.read(spark)
         rows = rows_to_append(clean, stored, year_style)
-        committed = movie_table.append_load(spark, table_path, rows, load_id, LINEAGE)
-    appended = movie_table.read_load(spark, table_path, load_id)
+        committed = movie_table.append_load(spark, table.path, rows, load_id, LINEAGE)
+    appended = movie_table.read_load(spark, table.path, load_id)
     return LoadResult(appended, appended.count(), committed)
 
 
-def appended_lineage(spark: SparkSession, table_path: str, load_id: str) -> DataFrame:
+def appended_lineage(spark: SparkSession, table: "movie_table.MovieTable | str", load_id: str) -> DataFrame:
     """id, unique_key, source file and landing time of each row of one load."""
-    return movie_table.read_load(spark, table_path, load_id, LINEAGE_SCHEMA)
+    return movie_table.read_load(spark, movie_table.as_table(table).path, load_id, LINEAGE_SCHEMA)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def run_etl(
     spark: SparkSession,
     rows: DataFrame,
     files: DataFrame,
-    table_path: str | None,
+    table: "movie_table.MovieTable | str | None",
     cleaned_csv_path: str | None,
     until: str = "load",
     load_id: str | None = None,
@@ -95,7 +96,7 @@ def run_etl(
 
     'extract' types the lines and writes nothing. 'transform' also cleans and
     writes the cleaned CSV folder, leaving the stored table untouched. 'load'
-    also appends unseen movies to the table at ``table_path``.
+    also appends unseen movies to ``table`` (a path or a MovieTable).
     """
     if until not in ("extract", "transform", "load"):
         raise ValueError(f"until must be 'extract', 'transform' or 'load', not {until!r}")
@@ -108,10 +109,11 @@ def run_etl(
         write_movie_csv(clean, cleaned_csv_path)
     if until == "transform":
         return EtlResult(lines, clean, rejected, None, None)
-    if table_path is None:
-        raise ValueError("a load needs the stored table's path")
-    result = load_new_movies(spark, clean, table_path, load_id)
-    return EtlResult(lines, clean, rejected, result, movie_table.read_table(spark, table_path))
+    if table is None:
+        raise ValueError("a load needs the stored table")
+    table = movie_table.as_table(table)
+    result = load_new_movies(spark, clean, table, load_id)
+    return EtlResult(lines, clean, rejected, result, table.read(spark))
 
 
 def daily_counts(lines: DataFrame, files: DataFrame, lineage: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def refresh_day(
     spark: SparkSession,
     rows: DataFrame,
     files: DataFrame,
-    table_path: str,
+    table: "movie_table.MovieTable | str",
     day: str,
     cleaned_csv_path: str | None = None,
 ) -> EtlResult:
@@ -172,14 +174,14 @@ def refresh_day(
     """
     day_files = files.where(utc_date(F.col("landed_at")) == F.lit(day).cast("date"))
     day_rows = rows.join(day_files.select("src_file"), "src_file", "left_semi")
-    return run_etl(spark, day_rows, day_files, table_path, cleaned_csv_path, "load", f"day-{day}")
+    return run_etl(spark, day_rows, day_files, table, cleaned_csv_path, "load", f"day-{day}")
 
 
 def run_etl_from_csv(
     spark: SparkSession,
     landing_root: str,
     files: DataFrame,
-    table_path: str | None,
+    table: "movie_table.MovieTable | str | None",
     cleaned_csv_path: str | None,
     until: str = "load",
     load_id: str | None = None,
@@ -192,4 +194,4 @@ def run_etl_from_csv(
     from marquee.sources.landing_csv import read_landed_csv
 
     rows = read_landed_csv(spark, landing_root, files)
-    return run_etl(spark, rows, files, table_path, cleaned_csv_path, until, load_id)
+    return run_etl(spark, rows, files, table, cleaned_csv_path, until, load_id)

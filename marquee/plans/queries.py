@@ -116,11 +116,11 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("unique_key", "id")
 
 
-def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A fresh stored table seeded with the data folder's movie catalog."""
-    path = new_workspace(spark, name)
-    movie_table.create_table(spark, path, tables.movie_catalog(spark, data_dir))
-    return path
+def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> movie_table.MovieTable:
+    """A stored table that starts from the data folder's catalog (read-only, not copied)."""
+    return movie_table.open_table(
+        spark, new_workspace(spark, name), tables.table_path(data_dir, "movie_catalog")
+    )
 
 
 def load_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:

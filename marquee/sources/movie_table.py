@@ -1,7 +1,9 @@
 """The stored movie table: a folder of Parquet loads with all-or-nothing appends.
 
 Layout: ``<table>/load-<id>/part-*.parquet``, one sub-folder per committed
-load. A load is written to a hidden staging folder and published by a single
+load. A table may also start from a read-only base: an existing Parquet
+table whose rows come first and are never rewritten, so adopting an existing
+catalog costs no copy. A load is written to a hidden staging folder and published by a single
 folder rename, so readers see either all of a load or none of it, and a load
 id committed once is never written again. Parquet enforces no uniqueness;
 the loader owns it (see :mod:`marquee.operators.load`).
@@ -10,6 +12,7 @@ the loader owns it (see :mod:`marquee.operators.load`).
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +50,31 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class MovieTable:
+    """A stored movie table: committed loads under ``path``, after an optional ``base``."""
+
+    path: str
+    base: str | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        loads = read_table(spark, self.path)
+        if self.base is None:
+            return loads
+        base = spark.read.schema(STORED_SCHEMA).parquet(self.base).select(*STORED_COLUMN_NAMES)
+        return base.unionByName(loads)
+
+
+def as_table(table: "MovieTable | str") -> MovieTable:
+    return table if isinstance(table, MovieTable) else MovieTable(table)
+
+
+def open_table(spark: SparkSession, path: str, base: str | None = None) -> MovieTable:
+    """A table whose loads go to ``path`` (created if absent) after the rows of ``base``."""
+    make_dirs(spark, path)
+    return MovieTable(path, base)
+
+
 def create_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
     """Create the table folder, optionally seeded with existing rows."""
     make_dirs(spark, path)

@@ -43,7 +43,7 @@ def ingest_batch(
     batch: DataFrame,
     batch_id: int,
     manifest: DataFrame,
-    table_path: str,
+    table: movie_table.MovieTable,
     log_path: str,
 ) -> None:
     """Clean and load one micro-batch of landed lines; record each file once."""
@@ -54,8 +54,8 @@ def ingest_batch(
     fresh = batch.join(seen, "src_file", "left_anti")
     lines = C.parse_lines(fresh, manifest).persist()
     load_id = f"stream-{batch_id:012d}"
-    etl.load_new_movies(spark, C.clean_lines(lines), table_path, load_id)
-    lineage = etl.appended_lineage(spark, table_path, load_id)
+    etl.load_new_movies(spark, C.clean_lines(lines), table, load_id)
+    lineage = etl.appended_lineage(spark, table, load_id)
     batch_files = manifest.join(lines.select("src_file").distinct(), "src_file", "left_semi")
     counts = etl.file_counts(lines, batch_files, lineage)
     staging = staging_path(log_path, f"batch-{batch_id:012d}")
@@ -68,7 +68,7 @@ def ingest_landing_stream(
     spark: SparkSession,
     landing_dir: str,
     manifest_path: str,
-    table_path: str,
+    table: "movie_table.MovieTable | str",
     log_path: str,
     checkpoint_path: str,
     file_glob: str = "*.parquet",
@@ -80,6 +80,7 @@ def ingest_landing_stream(
     table of landed files with their headers and landing times.
     """
     make_dirs(spark, log_path)
+    table = movie_table.as_table(table)
     reader = spark.readStream.schema(RAW_LINE_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -87,7 +88,7 @@ def ingest_landing_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         manifest = spark.read.parquet(manifest_path)
-        ingest_batch(spark, batch, batch_id, manifest, table_path, log_path)
+        ingest_batch(spark, batch, batch_id, manifest, table, log_path)
 
     query = (
         lines.writeStream.foreachBatch(each_batch)
@@ -99,8 +100,8 @@ def ingest_landing_stream(
     return query
 
 
-def stored_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return movie_table.read_table(spark, table_path)
+def stored_table(spark: SparkSession, table: "movie_table.MovieTable | str") -> DataFrame:
+    return movie_table.as_table(table).read(spark)
 
 
 def file_log(spark: SparkSession, log_path: str) -> DataFrame:
