@@ -88,12 +88,13 @@ def profile_columns_approx(df: DataFrame, cols: Sequence[str], rsd: float = 0.01
     return one.select(F.inline(cells))
 
 
-def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def profile_numeric(df: DataFrame, cols: Sequence[str], quarts: DataFrame | None = None) -> DataFrame:
     """Zeros, negatives, interquartile range, population skewness and excess kurtosis.
 
     skewness = m3 / m2^1.5 and kurtosis = m4 / m2^2 - 3 over population
     central moments, from Spark's one-pass moment aggregates; both are NULL
-    when the column is constant or empty.
+    when the column is constant or empty. ``quarts`` may pass quartiles
+    already computed by :func:`marquee.operators.stats.quartiles`.
     """
     long = unpivot(df, cols).where(F.col("value").isNotNull())
     moments = long.groupBy("column_name").agg(
@@ -103,7 +104,11 @@ def profile_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.skewness("value").alias("_skew"),
         F.kurtosis("value").alias("_kurt"),
     )
-    quart = exact_quantiles(long, (0.25, 0.75))
+    quart = (
+        exact_quantiles(long, (0.25, 0.75))
+        if quarts is None
+        else quarts.select("column_name", "q0", F.col("q2").alias("q1"))
+    )
     joined = (
         column_names_frame(df, cols)
         .join(moments, "column_name", "left")
@@ -207,7 +212,13 @@ def _share(count_col: str, rows):
     return F.try_divide(F.col(count_col).cast("double"), rows.cast("double"))
 
 
-def profile_alerts(df: DataFrame, cols: Sequence[str], numeric: Sequence[str], threshold: float = 0.05) -> DataFrame:
+def profile_alerts(
+    df: DataFrame,
+    cols: Sequence[str],
+    numeric: Sequence[str],
+    threshold: float = 0.05,
+    columns: DataFrame | None = None,
+) -> DataFrame:
     """(column_name, alert) for constant, unique, often-missing and often-zero columns.
 
     'constant': one distinct non-NULL value; 'unique': no NULL and as many
@@ -215,7 +226,7 @@ def profile_alerts(df: DataFrame, cols: Sequence[str], numeric: Sequence[str], t
     rows above ``threshold`` (zeros only for ``numeric`` columns).
     """
     rows = df.select(F.count(F.lit(1))).scalar()
-    joined = profile_columns(df, cols)
+    joined = profile_columns(df, cols) if columns is None else columns
     numeric = [c for c in numeric if c in cols]
     if numeric:
         zeros = df.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in numeric]).select(

@@ -101,10 +101,18 @@ def _summary(df: DataFrame, cols: Sequence[str], quartiles: DataFrame, long: Dat
     )
 
 
-def summary_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact interpolated quartiles per column: column_name, q0 (p25), q1 (p50), q2 (p75)."""
+    return exact_quantiles(unpivot(df, cols).where(F.col("value").isNotNull()))
+
+
+def summary_stats(df: DataFrame, cols: Sequence[str], quarts: DataFrame | None = None) -> DataFrame:
+    """Count, mean, sample std, min, exact interpolated quartiles and max per column.
+
+    ``quarts`` may pass quartiles already computed by :func:`quartiles`.
+    """
     long = unpivot(df, cols).where(F.col("value").isNotNull())
-    return _summary(df, cols, exact_quantiles(long), long)
+    return _summary(df, cols, quartiles(df, cols) if quarts is None else quarts, long)
 
 
 def summary_stats_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:

@@ -410,7 +410,7 @@ def ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, tables.table_path(data_dir, "feed_files"), table,
         f"{work}/file-log", f"{work}/checkpoint", file_glob="feed_rows.parquet",
     )
-    return ST.file_log(spark, f"{work}/file-log")
+    return ST.file_log(spark, f"{work}/file-log", tables.feed_files(spark, data_dir))
 
 
 def stream_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,20 +67,26 @@ def exploration_sections(movies: DataFrame) -> dict[str, DataFrame]:
 
 
 def profile_sections(df: DataFrame) -> dict[str, DataFrame]:
-    """A full profile of the 28 movie columns of ``df``."""
+    """A full profile of the 28 movie columns of ``df``.
+
+    The quartiles and the per-column counts (one row per column each) are
+    computed once and shared by the sections that need them.
+    """
     cols = [c for c in MOVIE_COLUMN_NAMES if c in df.columns]
     numeric = [c for c in NUMERIC_COLUMNS if c in cols]
     text = [c for c in TEXT_COLUMNS if c in cols]
+    quarts = S.quartiles(df, numeric).checkpoint(eager=True)
+    columns = P.profile_columns(df, cols).checkpoint(eager=True)
     return {
         "overview": P.profile_overview(df, cols),
-        "columns": P.profile_columns(df, cols),
-        "numeric_summary": S.summary_stats(df, numeric),
-        "numeric_shape": P.profile_numeric(df, numeric),
+        "columns": columns,
+        "numeric_summary": S.summary_stats(df, numeric, quarts),
+        "numeric_shape": P.profile_numeric(df, numeric, quarts),
         "histogram": P.profile_histogram(df, numeric),
         "top_values": P.profile_top_values(df, text),
         "text": P.profile_text(df, text),
         "correlation": S.correlation_matrix(df),
         "rank_correlation": S.rank_correlation(df),
         "missing_patterns": P.profile_missing_patterns(df, cols),
-        "alerts": P.profile_alerts(df, cols, numeric),
+        "alerts": P.profile_alerts(df, cols, numeric, columns=columns),
     }

@@ -104,10 +104,23 @@ def stored_table(spark: SparkSession, table: "movie_table.MovieTable | str") ->
     return movie_table.as_table(table).read(spark)
 
 
-def file_log(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_file_log(spark, log_path).groupBy("src_file").agg(
+def file_log(spark: SparkSession, log_path: str, manifest: DataFrame | None = None) -> DataFrame:
+    """One row per processed file; with ``manifest``, one per landed file.
+
+    A landed file with no data line never reaches the stream; given the
+    manifest it is reported with its header validity and zero counts.
+    """
+    logged = read_file_log(spark, log_path).groupBy("src_file").agg(
         F.first("valid").alias("valid"),
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.sum("n_clean").cast("bigint").alias("n_clean"),
         F.sum("n_inserted").cast("bigint").alias("n_inserted"),
     )
+    if manifest is None:
+        return logged
+    checked = C.check_headers(manifest).select("src_file", F.col("valid").alias("_valid"))
+    return checked.join(logged, "src_file", "left").select(
+        "src_file",
+        F.coalesce(F.col("valid"), F.col("_valid")).alias("valid"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_clean", "n_inserted")],
+    )
