@@ -97,3 +97,22 @@ def key_variants(movies: DataFrame) -> DataFrame:
         )
         .where(F.col("n_keys") > 1)
     )
+
+
+def stored_key_duplicates(movies: DataFrame) -> DataFrame:
+    """Stored unique_key values held by more than one row, with their ids.
+
+    The loader treats a stored key as unique; this audit finds keys that
+    break that (Parquet enforces nothing). Counts combine map-side; only the
+    ids of keys held more than once are gathered.
+    """
+    counts = (
+        movies.where(F.col("unique_key").isNotNull())
+        .groupBy("unique_key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+    repeated = movies.select("unique_key", "id").join(counts.select("unique_key"), "unique_key", "left_semi")
+    return counts.join(
+        repeated.groupBy("unique_key").agg(F.array_sort(F.collect_list("id")).alias("ids")), "unique_key"
+    ).select("unique_key", "n_rows", "ids")

@@ -435,3 +435,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = checkpointed(spark, clean_movies(spark, data_dir))
     return R.combine_sections(R.profile_sections(cleaned))
+
+
+def stored_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.stored_key_duplicates(_catalog(spark, data_dir))
