@@ -161,18 +161,31 @@ def list_limits(requests: DataFrame, default: int = DEFAULT_LIST_LIMIT) -> DataF
     )
 
 
+TOP_K_LIMIT = 10_000
+
+
 def serve_movie_lists(requests: DataFrame, movies: DataFrame, default: int = DEFAULT_LIST_LIMIT) -> DataFrame:
     """Per 'list' request: how many movies it returns and the highest id among them.
 
-    The n-th lowest id is read from id positions computed with range
-    partitioning; only the positions some request asks for are joined.
+    The n-th lowest id for every requested n comes from a distributed top-k
+    (each task keeps its n lowest ids) when the largest n is at most
+    ``TOP_K_LIMIT``; beyond that, from id positions computed with range
+    partitioning. Only the positions some request asks for are joined.
     """
     limits = list_limits(requests, default)
     total = movies.select(F.count(F.lit(1))).scalar()
     n_returned = F.when(F.col("limit") < 0, total).otherwise(F.least(F.col("limit"), total))
     asked = limits.withColumn("n_returned", n_returned.cast("bigint"))
     wanted = asked.select(F.col("n_returned").alias("position")).where(F.col("position") > 0).distinct()
-    positions = with_position(movies.select("id"), ["id"]).join(wanted, "position", "left_semi")
+    largest = wanted.agg(F.max("position")).first()[0] or 0
+    ids = movies.select("id")
+    if largest <= TOP_K_LIMIT:
+        first = ids.orderBy("id").limit(largest)
+        # At most TOP_K_LIMIT rows: numbering them in one partition is bounded.
+        positions = first.select("id", F.row_number().over(Window.orderBy("id")).cast("bigint").alias("position"))
+    else:
+        positions = with_position(ids, ["id"])
+    positions = positions.join(wanted, "position", "left_semi")
     return asked.join(positions, asked["n_returned"] == positions["position"], "left").select(
         "request_id", "n_returned", F.col("id").alias("last_id")
     )

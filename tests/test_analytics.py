@@ -110,3 +110,14 @@ def test_list_requests(spark):
     )
     got = {r.request_id: (r.n_returned, r.last_id) for r in LK.serve_movie_lists(requests, movies).collect()}
     assert got == {1: (4, 20), 2: (0, None), 3: (4, 20), 4: (2, 9), 5: (4, 20)}
+
+
+def test_list_requests_beyond_top_k_use_positions(spark, monkeypatch):
+    monkeypatch.setattr(LK, "TOP_K_LIMIT", 1)
+    movies = catalog(spark, [{"id": i} for i in (5, 9, 11, 20)])
+    requests = spark.createDataFrame(
+        [(1, "list", 3, None), (2, "list", -1, None), (3, "list", 0, None)],
+        "request_id bigint, route string, limit_param bigint, title_param string",
+    )
+    got = {r.request_id: (r.n_returned, r.last_id) for r in LK.serve_movie_lists(requests, movies).collect()}
+    assert got == {1: (3, 11), 2: (4, 20), 3: (0, None)}
