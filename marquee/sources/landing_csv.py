@@ -24,26 +24,19 @@ from marquee.operators.positions import running_before
 from marquee.schema import MOVIE_COLUMN_NAMES
 
 
-def read_landed_csv(
-    spark: SparkSession,
-    landing_root: str,
-    manifest: DataFrame,
-    multi_line: bool = True,
-    file_glob: str = "*.csv",
-) -> DataFrame:
-    """Raw lines of every CSV file under ``landing_root`` listed in ``manifest``.
+def header_width(manifest: DataFrame) -> int:
+    """Fields in the widest landed header (one scalar aggregate)."""
+    return manifest.select(F.max(F.size("header"))).first()[0] or 0
 
-    ``manifest`` has ``src_file`` (the path relative to ``landing_root``) and
-    ``header`` (the file's raw header names). ``multi_line`` lets a quoted
-    value hold a newline; each file is then read by one task. Fields beyond
-    a file's header are ignored; missing trailing fields and empty fields
-    are NULL (typing reads an empty field as missing either way).
-    """
-    width = manifest.select(F.max(F.size("header"))).first()[0] or 0
-    schema = T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(width)])
-    root = landing_root.rstrip("/") + "/"
-    raw = (
-        spark.read.schema(schema)
+
+def field_schema(width: int) -> T.StructType:
+    return T.StructType([T.StructField(f"_f{i}", T.StringType()) for i in range(width)])
+
+
+def csv_reader(reader, width: int, multi_line: bool = True, file_glob: str = "*.csv"):
+    """A batch or stream reader of header-less CSV records of ``width`` text fields."""
+    return (
+        reader.schema(field_schema(width))
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
@@ -53,17 +46,32 @@ def read_landed_csv(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_glob)
-        .csv(landing_root)
     )
-    path = F.col("_metadata.file_path")
-    relative = F.regexp_replace(F.regexp_replace(path, r"^file:(//)?", ""), "^" + _escape_regex(_strip_scheme(root)), "")
-    lines = raw.select(
-        relative.alias("src_file"),
+
+
+def with_record_metadata(raw: DataFrame, landing_root: str, width: int) -> DataFrame:
+    """Records with their file (relative to ``landing_root``), block and fields.
+
+    ``raw`` must still carry the file source's ``_metadata`` column.
+    """
+    root = _escape_regex(_strip_scheme(landing_root.rstrip("/") + "/"))
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    return raw.select(
+        F.regexp_replace(path, "^" + root, "").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
         F.array(*[F.col(f"_f{i}") for i in range(width)]).alias("_fields"),
     )
-    numbered = running_before(lines, ["src_file", "_block", "_mono"], None, "_before")
+
+
+def lines_from_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Raw lines from CSV records: drop each file's header, number its lines,
+    and take each canonical column from the position its file's header gives.
+
+    ``records`` has src_file, _block and _fields, in file order within each
+    task (as a file scan produces them).
+    """
+    ordered = records.withColumn("_mono", F.monotonically_increasing_id())
+    numbered = running_before(ordered, ["src_file", "_block", "_mono"], None, "_before")
     starts = numbered.groupBy("src_file").agg(F.min("_before").alias("_start"))
     names = F.transform("header", normalize_name)
     # First position of each normalized name; a file whose names collide is
@@ -86,6 +94,26 @@ def read_landed_csv(
     return joined.select("src_file", F.col("_line").cast("bigint").alias("src_line"), *cols)
 
 
+def read_landed_csv(
+    spark: SparkSession,
+    landing_root: str,
+    manifest: DataFrame,
+    multi_line: bool = True,
+    file_glob: str = "*.csv",
+) -> DataFrame:
+    """Raw lines of every CSV file under ``landing_root`` listed in ``manifest``.
+
+    ``manifest`` has ``src_file`` (the path relative to ``landing_root``) and
+    ``header`` (the file's raw header names). ``multi_line`` lets a quoted
+    value hold a newline; each file is then read by one task. Fields beyond
+    a file's header are ignored; missing trailing fields and empty fields
+    are NULL (typing reads an empty field as missing either way).
+    """
+    width = header_width(manifest)
+    raw = csv_reader(spark.read, width, multi_line, file_glob).csv(landing_root)
+    return lines_from_records(with_record_metadata(raw, landing_root, width), manifest)
+
+
 def _strip_scheme(path: str) -> str:
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):

@@ -100,6 +100,57 @@ def ingest_landing_stream(
     return query
 
 
+def ingest_landed_csv_stream(
+    spark: SparkSession,
+    landing_root: str,
+    manifest_path: str,
+    table: "movie_table.MovieTable | str",
+    log_path: str,
+    checkpoint_path: str,
+    multi_line: bool = True,
+    file_glob: str = "*.csv",
+    max_files_per_trigger: int | None = None,
+    width: int | None = None,
+):
+    """Ingest landed CSV files as they arrive, each read with its own header.
+
+    The stream reads header-less CSV records with their file metadata; each
+    micro-batch turns its files' records into raw lines (header row dropped,
+    lines numbered, fields placed by the file's header from the manifest at
+    ``manifest_path``) and then cleans and loads them as :func:`ingest_batch`
+    does. ``width`` bounds the fields per record (default: the widest header
+    in the manifest when the stream starts).
+    """
+    from marquee.sources.landing_csv import (
+        csv_reader,
+        header_width,
+        lines_from_records,
+        with_record_metadata,
+    )
+
+    make_dirs(spark, log_path)
+    table = movie_table.as_table(table)
+    width = width or header_width(spark.read.parquet(manifest_path))
+    reader = csv_reader(spark.readStream, width, multi_line, file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    records = reader.csv(landing_root).select("*", "_metadata")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        manifest = spark.read.parquet(manifest_path)
+        rows = lines_from_records(with_record_metadata(batch, landing_root, width), manifest)
+        ingest_batch(spark, rows, batch_id, manifest, table, log_path)
+
+    query = (
+        records.writeStream.foreachBatch(each_batch)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return query
+
+
 def stored_table(spark: SparkSession, table: "movie_table.MovieTable | str") -> DataFrame:
     return movie_table.as_table(table).read(spark)
 

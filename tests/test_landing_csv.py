@@ -64,3 +64,51 @@ def test_single_header_csv_is_normalized_and_typed(spark, tmp_path):
     assert (row.movie_title, row.title_year, row.director_name, row.budget, row.gross) == (
         "Movie1", 2009, "Director1", None, None
     )
+
+
+def test_csv_stream_with_restart_equals_batch_run(spark, tmp_path):
+    # Movies and files are made up for the test.
+    from marquee.plans import etl
+    from marquee.sources import movie_table
+    from marquee.sources.storage import new_workspace
+    from marquee.streaming.ingest import ingest_landed_csv_stream
+    from tests.builders import catalog
+
+    root = str(tmp_path / "landing")
+    shuffled = list(reversed(FULL))
+    phase1 = [
+        ("landing/2026/01/01/a.csv", ts(1), FULL, [movie("A", "2001", "D"), movie("B", "2002", "D")]),
+        ("landing/2026/01/02/b.csv", ts(2), shuffled, [movie("A", "2001", "D", num_voted_users="9"), movie("C", "2003", "D")]),
+    ]
+    phase2 = [
+        ("landing/2026/01/03/c.csv", ts(3), [h.upper() for h in FULL], [movie("D", "2004", "D"), movie("B", "2002", "D")]),
+        ("landing/2026/01/04/d.csv", ts(4), [h for h in FULL if h != "budget"], [movie("E", "2005", "D")]),
+    ]
+    stored = catalog(spark, [{"id": 4, "unique_key": "C_2003.0_D"}])
+    manifest_path = str(tmp_path / "manifest")
+
+    def land(spec, mode):
+        for name, _, header, lines in spec:
+            _write(root, name, header, lines)
+        feed_files(spark, [(n, t, h) for n, t, h, _ in spec]).write.mode(mode).parquet(manifest_path)
+
+    table = new_workspace(spark, "csv-stream-table")
+    movie_table.create_table(spark, table, stored)
+    work = new_workspace(spark, "csv-stream")
+    land(phase1, "overwrite")
+    ingest_landed_csv_stream(spark, root, manifest_path, table, f"{work}/log", f"{work}/ckpt")
+    land(phase2, "append")
+    ingest_landed_csv_stream(spark, root, manifest_path, table, f"{work}/log", f"{work}/ckpt")
+    streamed = sorted((r.id, r.unique_key, r.num_voted_users) for r in movie_table.read_table(spark, table).collect())
+
+    everything = phase1 + phase2
+    rows = feed_rows(spark, [
+        (n, i + 1, {c: v for c, v in vals.items() if c in [C.normalized_name_py(x) for x in h]})
+        for n, _, h, lines in everything for i, vals in enumerate(lines)
+    ])
+    batch_table = new_workspace(spark, "csv-batch-table")
+    movie_table.create_table(spark, batch_table, stored)
+    etl.run_etl(spark, rows, feed_files(spark, [(n, t, h) for n, t, h, _ in everything]), batch_table, None)
+    batch = sorted((r.id, r.unique_key, r.num_voted_users) for r in movie_table.read_table(spark, batch_table).collect())
+    assert streamed == batch
+    assert [k for _, k, _ in streamed] == ["C_2003.0_D", "A_2001.0_D", "B_2002.0_D", "D_2004.0_D"]
