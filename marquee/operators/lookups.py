@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 from marquee.functions.text import like_contains_regex
 from marquee.operators.clean import spread
 from marquee.operators.positions import with_position
+from marquee.sources.storage import checkpointed
 from marquee.schema import STORED_COLUMN_NAMES
 
 DEFAULT_LIST_LIMIT = 15
 GRAM = 3
+# A text whose rarest gram is in more titles than this scans them by id window.
+HEAVY_POSTINGS = 10_000
 NOT_FOUND_BODY = '{"detail":"Movie not found."}'
 
 
@@ -101,17 +104,22 @@ def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
         needed, "gram", "left_semi"
     )
     freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    rarest = (
-        text_grams.join(freq, "gram", "left")
-        .groupBy("text")
-        .agg(F.min_by("gram", F.coalesce(F.col("freq"), F.lit(0))).alias("gram"))
+    # One row per distinct text: its rarest gram and that gram's title count
+    # (0 when no title holds it, so the text cannot match).
+    counted = text_grams.join(freq, "gram", "left").withColumn(
+        "freq", F.coalesce(F.col("freq"), F.lit(0))
     )
-    candidates = rarest.join(title_grams, "gram")
-    found = (
-        candidates.where(title_matches(F.col("movie_title"), F.col("text")))
-        .groupBy("text")
-        .agg(F.min("id").alias("movie_id"))
+    rarest = checkpointed(
+        searched.sparkSession,
+        counted.groupBy("text")
+        .agg(F.min_by(F.struct("gram", "freq"), F.col("freq")).alias("_r"))
+        .select("text", "_r.gram", "_r.freq"),
     )
+    light = rarest.where(F.col("freq") <= HEAVY_POSTINGS)
+    found = _first_match(light.select("text", "gram").join(title_grams, "gram"))
+    heavy = rarest.where(F.col("freq") > HEAVY_POSTINGS).select("text", "gram")
+    if not heavy.isEmpty():
+        found = found.unionByName(_first_match_by_id_windows(heavy, title_grams))
     literal_answers = literal.select("text").join(found, "text", "left")
 
     if None not in kinds:
@@ -123,6 +131,45 @@ def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
     return literal_answers.unionByName(_wildcard_answers(wild_only, titled))
 
 
+def _first_match(candidates: DataFrame) -> DataFrame:
+    """Lowest matching id per text among (text, id, movie_title) candidates."""
+    return (
+        candidates.where(title_matches(F.col("movie_title"), F.col("text")))
+        .groupBy("text")
+        .agg(F.min("id").alias("movie_id"))
+    )
+
+
+def _first_match_by_id_windows(pending: DataFrame, postings: DataFrame, first_window: int = 4096) -> DataFrame:
+    """First matches of texts whose rarest gram is in very many titles.
+
+    The gram's titles are scanned in growing id windows ([0, w), [w, 4w),
+    ...); a text stops at the first window holding a match, which holds its
+    lowest matching id. A text that matches early costs a few windows, not
+    its whole posting list. Postings are materialized once for the rounds;
+    the number of rounds grows with the logarithm of the highest id.
+    """
+    spark = pending.sparkSession
+    postings = checkpointed(spark, postings.select("gram", "id", "movie_title"))
+    top = postings.agg(F.max("id")).first()[0]
+    pending = checkpointed(spark, pending)
+    results = []
+    lo, width = None, first_window
+    while top is not None:
+        hi = width if lo is None else lo + width
+        window = postings.where((F.col("id") < hi) if lo is None else (F.col("id") >= lo) & (F.col("id") < hi))
+        found = checkpointed(spark, _first_match(pending.join(window, "gram")))
+        results.append(found)
+        pending = checkpointed(spark, pending.join(found, "text", "left_anti"))
+        if hi > top or pending.isEmpty():
+            break
+        lo, width = hi, width * 4
+    out = results[0]
+    for r in results[1:]:
+        out = out.unionByName(r)
+    return out
+
+
 def _wildcard_answers(wild_only: DataFrame, titled: DataFrame) -> DataFrame:
     """Texts made only of wildcards: the first title with at least as many characters as '_'s.
 

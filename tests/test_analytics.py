@@ -121,3 +121,19 @@ def test_list_requests_beyond_top_k_use_positions(spark, monkeypatch):
     )
     got = {r.request_id: (r.n_returned, r.last_id) for r in LK.serve_movie_lists(requests, movies).collect()}
     assert got == {1: (3, 11), 2: (4, 20), 3: (0, None)}
+
+
+def test_common_searches_scan_titles_by_id_windows(spark, monkeypatch):
+    # Titles are made up for the test; most hold the gram "the".
+    monkeypatch.setattr(LK, "HEAVY_POSTINGS", 2)
+    rows = [{"movie_title": f"The Film {i}"} for i in range(40)] + [{"movie_title": "Other Thing"}]
+    movies = catalog(spark, [dict(id=i * 150 + 7, **r) for i, r in enumerate(rows)])
+    texts = ["the", "film 3", "thing", "the film 39", "the none", "%the%"]
+    requests = spark.createDataFrame(
+        [(i, "title", None, t) for i, t in enumerate(texts)],
+        "request_id bigint, route string, limit_param bigint, title_param string",
+    )
+    got = {r.request_id: r.movie_id for r in LK.serve_title_lookups(requests, movies).collect()}
+    for i, t in enumerate(texts):
+        single = LK.title_search(movies, t).collect()
+        assert got[i] == (single[0].id if single else None), t
