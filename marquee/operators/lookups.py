@@ -150,7 +150,12 @@ def _first_match_by_id_windows(pending: DataFrame, postings: DataFrame, first_wi
     the number of rounds grows with the logarithm of the highest id.
     """
     spark = pending.sparkSession
-    postings = checkpointed(spark, postings.select("gram", "id", "movie_title"))
+    postings = checkpointed(
+        spark,
+        postings.select("gram", "id", "movie_title").join(
+            pending.select("gram").distinct(), "gram", "left_semi"
+        ),
+    )
     top = postings.agg(F.max("id")).first()[0]
     pending = checkpointed(spark, pending)
     results = []
