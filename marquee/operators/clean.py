@@ -113,15 +113,18 @@ def header_mask(column_names: Column) -> Column:
     return total
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the input has fewer splits.
+def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Spread the rows over the cluster's cores when the input has fewer splits.
 
     Typing a line is CPU work; an input of a few large files would otherwise
     be typed by a few tasks. With many input splits (the usual case at scale)
-    this adds nothing to the plan.
+    this adds nothing to the plan. Hashing on ``keys`` (when given) keeps the
+    placement deterministic without the sort that round-robin needs.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
 def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
         "src_file", "landed_at", F.col("valid").alias("file_valid"),
         header_mask(F.col("column_names")).alias("_mask"),
     )
-    joined = spread(rows).join(manifest, "src_file")
+    joined = spread(rows, ("src_file", "src_line")).join(manifest, "src_file")
     present = {
         name: (F.col("_mask").bitwiseAND(F.lit(1 << i)) != 0)
         for i, name in enumerate(MOVIE_COLUMN_NAMES)

@@ -92,7 +92,7 @@ def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
         ).alias("gram"),
     )
     needed = text_grams.select("gram").distinct()
-    titled = spread(movies.where(F.col("movie_title").isNotNull())).select(
+    titled = spread(movies.where(F.col("movie_title").isNotNull()), ("id",)).select(
         "id", F.lower("movie_title").alias("lt"), "movie_title"
     )
     # Gram sizes in use: at most GRAM small integers, plus NULL for texts
