@@ -32,24 +32,12 @@ def _number_text(raw: Column) -> Column:
 
 def parse_double(raw: Column) -> Column:
     """Raw text to double; NULL for missing tokens and for non-numbers."""
-    num = _number_text(raw)
-    return F.when(~is_missing_token(raw) & (num != ""), num.try_cast("double"))
+    return double_from_number(number_text(raw))
 
 
 def parse_whole(raw: Column) -> Column:
     """Raw text to bigint; NULL unless the text is a whole number."""
-    num = _number_text(raw)
-    as_double = num.try_cast("double")
-    whole = F.when(
-        num.rlike(INTEGER_PATTERN),
-        num.try_cast("bigint"),
-    ).otherwise(
-        F.when(
-            (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(9.2e18)),
-            as_double.cast("bigint"),
-        )
-    )
-    return F.when(~is_missing_token(raw) & (num != ""), whole)
+    return whole_from_number(number_text(raw))
 
 
 def parse_text(raw: Column) -> Column:
@@ -58,7 +46,12 @@ def parse_text(raw: Column) -> Column:
 
 
 def number_text(raw: Column) -> Column:
-    """The number inside a raw value ('' when it is a token or not a number)."""
+    """The number inside a raw value ('' when it is a token or not a number).
+
+    Typing in two steps (this, then :func:`double_from_number` or
+    :func:`whole_from_number`) lets a projection evaluate the pattern once
+    per value.
+    """
     return F.when(~is_missing_token(raw), _number_text(raw)).otherwise(F.lit(""))
 
 
@@ -70,9 +63,8 @@ def double_from_number(num: Column) -> Column:
 def whole_from_number(num: Column) -> Column:
     """Bigint from :func:`number_text` output: whole values only."""
     as_double = num.try_cast("double")
-    digits_only = F.translate(num, "0123456789+-", "") == ""
     return F.when(num == "", F.lit(None).cast("bigint")).when(
-        digits_only, num.try_cast("bigint")
+        num.rlike(INTEGER_PATTERN), num.try_cast("bigint")
     ).when(
         (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(9.2e18)),
         as_double.cast("bigint"),
