@@ -122,3 +122,17 @@ def test_reports_run(spark, small_dir):
         sections = {r.section for r in job(spark, small_dir).select("section").distinct().collect()}
         assert len(sections) >= 8
     assert A.movie_count(tables.movie_catalog(spark, small_dir)).first().movie_count > 0
+
+
+def test_command_line_runs_the_etl_and_a_query(spark, small_dir, tmp_path):
+    from marquee.__main__ import main
+
+    table = str(tmp_path / "table")
+    base = tables.table_path(small_dir, "movie_catalog")
+    assert main(["run-etl", "--data", small_dir, "--table", table, "--base", base, "--until", "load"]) == 0
+    loaded = movie_table.open_table(spark, table, base).read(spark).count()
+    assert loaded > tables.movie_catalog(spark, small_dir).count()
+    out = str(tmp_path / "ranks")
+    assert main(["query", "rank_in_country", "--data", small_dir, "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["query", "no_such_query", "--data", small_dir, "--out", out]) == 2
