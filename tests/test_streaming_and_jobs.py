@@ -1,6 +1,7 @@
 """Streaming ingest and lookups, whole ETL runs, exports and layout rewrites."""
 
 import json
+import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -136,3 +137,19 @@ def test_command_line_runs_the_etl_and_a_query(spark, small_dir, tmp_path):
     assert main(["query", "rank_in_country", "--data", small_dir, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["query", "no_such_query", "--data", small_dir, "--out", out]) == 2
+
+
+def test_layout_files_are_sorted_within_each_year(spark, small_dir, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    root = str(tmp_path / "layout")
+    movies = tables.movie_catalog(spark, small_dir).select(*STORED_COLUMN_NAMES)
+    version = X.write_version(spark, root, movies, ["title_year"], ["country", "genres"])
+    files = glob.glob(os.path.join(version.replace("file:", ""), "title_year=*", "*.parquet"))
+    assert files
+    for f in files:
+        t = pq.read_table(f, columns=["country", "genres"]).to_pylist()
+        keys = [((r["country"] is not None, r["country"] or ""), (r["genres"] is not None, r["genres"] or "")) for r in t]
+        assert keys == sorted(keys), f
