@@ -62,7 +62,37 @@ def running_before(
 
 
 def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in a total order."""
-    return running_before(df, order, None, "_before").withColumn(
-        name, F.col("_before") + 1
-    ).drop("_before")
+    """Add the 1-based position of each row in a total order.
+
+    Rows are range-partitioned and sorted within each partition in the same
+    stage; a row's index inside its partition is then read off
+    ``monotonically_increasing_id`` (partition index in the upper bits, row
+    index in the lower 33), so no second shuffle or window is needed. The
+    frame is checkpointed before the ids are used, since range bounds are
+    sampled and could differ if the plan ran again.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    ranged = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_part", F.shiftright(F.col("_mono"), 33))
+    )
+    per_part = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_part_total"))
+    offsets = per_part.select(
+        "_part",
+        F.coalesce(
+            F.sum("_part_total").over(
+                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    in_part = F.col("_mono") - F.shiftleft(F.col("_part"), 33)
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + in_part + 1).cast("bigint"))
+        .drop("_mono", "_part", "_offset")
+    )
