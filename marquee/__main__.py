@@ -1,6 +1,6 @@
 """Command line for the batch ETL, the landing stream and the named queries.
 
-    spark-submit --py-files marquee.zip -m marquee run-etl \\
+    spark-submit --py-files marquee.zip marquee/__main__.py run-etl \\
         --data /data --table /warehouse/movies --cleaned /exports/cleaned --until load
     python -m marquee ingest-csv --landing /landing --manifest /data/feed_files.parquet \\
         --table /warehouse/movies --state /state/ingest
