@@ -195,3 +195,22 @@ def run_etl_from_csv(
 
     rows = read_landed_csv(spark, landing_root, files)
     return run_etl(spark, rows, files, table, cleaned_csv_path, until, load_id)
+
+
+def file_audit(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landed file: header problems and what cleaning did with its lines.
+
+    Columns: src_file, valid, missing_required, has_collision, n_rows (lines,
+    repeats counted), n_quarantined (lines of a valid file dropped for a
+    missing title, year or director), n_clean. One aggregation over the lines.
+    """
+    keys_present = F.col("movie_title").isNotNull() & F.col("title_year").isNotNull() & F.col("director_name").isNotNull()
+    per_file = lines.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("file_valid") & ~keys_present).alias("n_quarantined"),
+        F.count_if(F.col("file_valid") & keys_present).alias("n_clean"),
+    )
+    return C.check_headers(files).join(per_file, "src_file", "left").select(
+        "src_file", "valid", "missing_required", "has_collision",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_quarantined", "n_clean")],
+    )

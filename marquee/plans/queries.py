@@ -439,3 +439,7 @@ def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.stored_key_duplicates(_catalog(spark, data_dir))
+
+
+def file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.file_audit(_lines(spark, data_dir), tables.feed_files(spark, data_dir))
