@@ -86,3 +86,45 @@ def test_loading_in_pieces_equals_loading_whole(spark, picks, cut):
     assert content(whole) == content(pieces)
     lines_typed = C.clean_lines(C.parse_lines(rows, files))
     assert len(content(whole)) == 1 + lines_typed.where(F.col("movie_title") != "M0").select("movie_title").distinct().count()
+
+
+def brute_like_first(titles, text):
+    """Lowest id whose lower-cased title contains the lower-cased text as a LIKE pattern."""
+    if text is None:
+        return None
+    parts = []
+    for ch in text.lower():
+        parts.append(".*" if ch == "%" else "." if ch == "_" else re.escape(ch))
+    pattern = re.compile("".join(parts), re.DOTALL)
+    hits = [i for i, t in titles if t is not None and pattern.search(t.lower())]
+    return min(hits) if hits else None
+
+
+TITLES = [(3, "The Lighthouse"), (5, "Été \\ Nights"), (8, "ЖАР птица"), (9, "a_b%c"), (12, None),
+          (15, "the end"), (21, ""), (30, "Lighthouse Keeper"), (31, "x")]
+search_texts = st.one_of(
+    st.none(),
+    st.text(alphabet="theLIGHousé%_\\жЖa bc", max_size=7),
+    st.sampled_from(["", "%", "_", "__", "a\\_b", "%c", "light%keep", "ЖАР"]),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(search_texts, min_size=1, max_size=12), heavy=st.sampled_from([0, 10_000]))
+def test_batch_title_lookups_match_brute_force(spark, texts, heavy):
+    # Titles and search texts are made up for the test.
+    from marquee.operators import lookups as LK
+
+    movies = catalog(spark, [{"id": i, "movie_title": t} for i, t in TITLES])
+    requests = spark.createDataFrame(
+        [(i, "title", None, t) for i, t in enumerate(texts)],
+        "request_id bigint, route string, limit_param bigint, title_param string",
+    )
+    before = LK.HEAVY_POSTINGS
+    LK.HEAVY_POSTINGS = heavy
+    try:
+        got = {r.request_id: r.movie_id for r in LK.serve_title_lookups(requests, movies).collect()}
+    finally:
+        LK.HEAVY_POSTINGS = before
+    for i, t in enumerate(texts):
+        assert got[i] == brute_like_first(TITLES, t), t
