@@ -128,3 +128,48 @@ def test_batch_title_lookups_match_brute_force(spark, texts, heavy):
         LK.HEAVY_POSTINGS = before
     for i, t in enumerate(texts):
         assert got[i] == brute_like_first(TITLES, t), t
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    lines=st.lists(
+        st.tuples(st.integers(0, 2), st.integers(1, 4), st.integers(0, 4), st.integers(0, 99)),
+        min_size=1, max_size=16,
+    ),
+    hours=st.lists(st.integers(0, 2), min_size=3, max_size=3),
+    stored_movies=st.sets(st.integers(0, 4), max_size=2),
+)
+def test_appended_rows_match_a_plain_simulation(spark, lines, hours, stored_movies):
+    # Files, movies and vote counts are made up; files may land at the same hour.
+    # A line logged twice is an exact copy, as the landing table promises.
+    from marquee.operators.load import rows_to_append
+
+    first_seen = {}
+    for f, line, m, v in lines:
+        first_seen.setdefault((f, line), (m, v))
+    lines = [(f, line, *first_seen[(f, line)]) for f, line, _, _ in lines]
+
+    names = ["c.csv", "a.csv", "b.csv"]
+    files = feed_files(spark, [(n, ts(1, h), FULL) for n, h in zip(names, hours)])
+    rows = feed_rows(spark, [
+        (names[f], line, movie(f"M{m}", "2000", "D", num_voted_users=str(v))) for f, line, m, v in lines
+    ])
+    stored = catalog(spark, [{"id": 100 + m, "unique_key": f"M{m}_2000.0_D"} for m in stored_movies])
+    clean = C.clean_lines(C.parse_lines(rows, files))
+    got = sorted((r.id, r.unique_key, r.num_voted_users) for r in rows_to_append(clean, stored).collect())
+
+    order = sorted(
+        ((hours[f], names[f], line, m, v) for f, line, m, v in lines),
+        key=lambda t: (t[0], t[1], t[2]),
+    )
+    seen, expected = set(f"M{m}_2000.0_D" for m in stored_movies), []
+    next_id = max([100 + m for m in stored_movies], default=0) + 1
+    first = {}
+    for h, n, line, m, v in order:
+        first.setdefault(f"M{m}_2000.0_D", (h, n, line, v))
+    for key, (h, n, line, v) in sorted(first.items(), key=lambda kv: kv[1][:3]):
+        if key in seen:
+            continue
+        expected.append((next_id, key, v))
+        next_id += 1
+    assert got == sorted(expected)
