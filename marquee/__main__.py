@@ -39,6 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--state", required=True, help="folder for the stream checkpoint and file log")
     ingest.add_argument("--max-files-per-trigger", type=int)
 
+    report = sub.add_parser("report", help="write the profiling, exploration or SQL report as JSON lines")
+    report.add_argument("kind", choices=["profile", "exploration", "sql"])
+    report.add_argument("--data", required=True)
+    report.add_argument("--out", required=True, help="report folder; each run adds a version")
+
     query = sub.add_parser("query", help="run a named query and write its result as Parquet")
     query.add_argument("name")
     query.add_argument("--data", required=True)
@@ -71,6 +76,18 @@ def main(argv: list[str] | None = None) -> int:
             os.path.join(args.state, "file-log"), os.path.join(args.state, "checkpoint"),
             max_files_per_trigger=args.max_files_per_trigger,
         )
+    elif args.command == "report":
+        from marquee.operators import clean as C
+        from marquee.plans import reports
+
+        if args.kind == "profile":
+            cleaned = C.clean_movies(C.parse_lines(tables.feed_rows(spark, args.data), tables.feed_files(spark, args.data)))
+            sections = reports.profile_sections(cleaned.checkpoint(eager=True))
+        elif args.kind == "exploration":
+            sections = reports.exploration_sections(tables.movie_catalog(spark, args.data))
+        else:
+            sections = reports.sql_report_sections(tables.movie_catalog(spark, args.data))
+        print(reports.write_report(spark, sections, args.out))
     else:
         job = getattr(queries, args.name, None)
         if job is None or args.name.startswith("_"):

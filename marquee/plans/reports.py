@@ -10,6 +10,8 @@ budget-gross density, correlation matrix), ready for any plotting tool.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -19,6 +21,8 @@ from marquee.operators import analytics as A
 from marquee.operators import profile as P
 from marquee.operators import stats as S
 from marquee.schema import MOVIE_COLUMN_NAMES, NUMERIC_COLUMNS, STORED_COLUMN_NAMES, TEXT_COLUMNS
+from marquee.sources.exports import write_json_rows
+from marquee.sources.storage import commit_folder, make_dirs, staging_path
 
 
 def combine_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
@@ -90,3 +94,19 @@ def profile_sections(df: DataFrame) -> dict[str, DataFrame]:
         "missing_patterns": P.profile_missing_patterns(df, cols),
         "alerts": P.profile_alerts(df, cols, numeric, columns=columns),
     }
+
+
+def write_report(spark, sections: Mapping[str, DataFrame], root: str) -> str:
+    """Write every section as JSON lines under one new version folder of ``root``.
+
+    The sections are staged together and published with one rename, so a
+    reader sees a whole report or the previous one. Returns the version path.
+    """
+    make_dirs(spark, root)
+    version = f"v-{int(time.time() * 1000):016d}-{uuid.uuid4().hex[:8]}"
+    staging = staging_path(root, version)
+    for name, df in sections.items():
+        write_json_rows(df, f"{staging}/{name}")
+    final = f"{root.rstrip('/')}/{version}"
+    commit_folder(spark, staging, final)
+    return final

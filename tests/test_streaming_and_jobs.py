@@ -153,3 +153,16 @@ def test_layout_files_are_sorted_within_each_year(spark, small_dir, tmp_path):
         t = pq.read_table(f, columns=["country", "genres"]).to_pylist()
         keys = [((r["country"] is not None, r["country"] or ""), (r["genres"] is not None, r["genres"] or "")) for r in t]
         assert keys == sorted(keys), f
+
+
+def test_report_sections_are_written_together(spark, small_dir, tmp_path):
+    from marquee.__main__ import main
+
+    out = str(tmp_path / "reports")
+    assert main(["report", "sql", "--data", small_dir, "--out", out]) == 0
+    versions = [d for d in os.listdir(out) if d.startswith("v-")]
+    assert len(versions) == 1
+    sections = sorted(os.listdir(os.path.join(out, versions[0])))
+    assert "rank_in_country" in sections and "top_actor" in sections and len(sections) == 9
+    top = spark.read.json(os.path.join(out, versions[0], "top_actor")).collect()
+    assert len(top) == 1 and top[0].actor_name
