@@ -166,3 +166,14 @@ def test_report_sections_are_written_together(spark, small_dir, tmp_path):
     assert "rank_in_country" in sections and "top_actor" in sections and len(sections) == 9
     top = spark.read.json(os.path.join(out, versions[0], "top_actor")).collect()
     assert len(top) == 1 and top[0].actor_name
+
+
+def test_profile_report_has_every_section(spark, data_root):
+    from marquee.plans import queries
+
+    data = os.path.join(data_root, "sf0.001")
+    sections = {r.section for r in queries.profile_report(spark, data).select("section").distinct().collect()}
+    assert sections == {
+        "overview", "columns", "numeric_summary", "numeric_shape", "histogram", "top_values",
+        "text", "correlation", "rank_correlation", "missing_patterns", "alerts",
+    }
