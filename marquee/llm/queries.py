@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, mixing, secrets, sharding
+from marquee.llm import exact_dedup, language_id, mixing, secrets, sharding, token_counts, toxicity
 
 N_SHARDS = 8
+#: Documents with this toxicity or more are rejected.
+TOXIC_AT = 0.7
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from learning: its id's checksum decides. Null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
@@ -34,3 +43,33 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     dealt = sharding.shard_documents(_table(spark, data_dir, "documents"), N_SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Word-piece lengths of every document; the vocabulary is a rank file, by default in TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as lines:
+        pieces = token_counts.read_ranks(lines)
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), pieces)
+
+
+def toxic_tagger(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Tagger | None:
+    """A tagger fitted on the labelled documents that aren't held out."""
+    labels = _table(spark, data_dir, "labels").where(~_held_out(3, 1))
+    return toxicity.fit_from_labels(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, and where."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.tag_documents(docs, toxic_tagger(spark, docs, data_dir))
+    return scored.select("doc_id", F.coalesce(_held_out(3, 1), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= TOXIC_AT).cast("int").alias("predicted"), "toxic_spans")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that aren't held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(~_held_out(4, 2)))
+    return language_id.identify(docs, model).select(
+        "doc_id", F.coalesce(_held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
