@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, mixing, secrets, sharding, token_counts, toxicity
+from marquee.llm import exact_dedup, language_id, mixing, near_dedup, secrets, sharding, token_counts, toxicity
 
 N_SHARDS = 8
 #: Documents with this toxicity or more are rejected.
@@ -28,6 +28,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of near copies, on pairs of words."""
+    return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, with their positions."""
     return secrets.find_secrets(_table(spark, data_dir, "documents"))

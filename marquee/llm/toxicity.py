@@ -129,73 +129,98 @@ class _WordScores(dict):
         return score
 
 
-def label_forms(toxic: list[set[str]], clean: list[set[str]], covers: int = 3, rare: float = 0.002) -> set[str]:
-    """Word forms that mark toxic texts: found in hardly any clean text, and
-    chosen one by one by how many toxic texts they explain that fewer than
-    `covers` chosen forms explain yet. Forms that copies of one text share add
-    little once the text is explained, so they aren't chosen."""
-    in_clean = Counter(f for forms in clean for f in forms)
+def label_forms(
+    toxic: list[np.ndarray], clean: list[np.ndarray], contexts: np.ndarray, names: list[str], covers: int = 3, rare: float = 0.002
+) -> set[int]:
+    """Word forms that mark toxic texts, by position in `names`: found in hardly
+    any clean text, and chosen one by one by how many toxic texts they explain
+    that fewer than `covers` chosen forms explain yet. `contexts` counts the
+    different words before each form in toxic texts: a chance word that many
+    copies of one toxic text share has few."""
+    none = [np.zeros(0, np.int64)]
+    in_clean = np.bincount(np.concatenate(clean + none), minlength=len(names))
+    least = max(2, len(toxic) // 50)
+    usable = (in_clean <= rare * len(clean)) & (contexts >= least)
     holders = defaultdict(set)
     for i, forms in enumerate(toxic):
-        for f in forms:
-            if in_clean[f] <= rare * len(clean):
-                holders[f].add(i)
-    least = max(2, len(toxic) // 100)
-    holders = {f: ids for f, ids in holders.items() if len(ids) >= least}
+        for f in forms[usable[forms]].tolist():
+            holders[f].add(i)
     open_texts, explained, chosen = set(range(len(toxic))), Counter(), set()
-    while holders:
+    while True:
         gains = {f: len(ids & open_texts) for f, ids in holders.items()}
+        holders = {f: ids for f, ids in holders.items() if gains[f] >= least}
+        if not holders:
+            return chosen
         most = max(gains.values())
-        if most < least:
-            break
         # Of forms that explain about as much, the most specific one.
-        best = max((f for f, g in gains.items() if g >= 0.97 * most), key=lambda f: (f[0] == "=", len(f), f))
+        best = max((f for f in holders if gains[f] >= 0.97 * most), key=lambda f: (names[f][0] == "=", len(names[f]), names[f]))
         chosen.add(best)
-        for i in holders.pop(best):
+        for i in holders[best]:
             explained[i] += 1
             if explained[i] >= covers:
                 open_texts.discard(i)
-        holders = {f: ids for f, ids in holders.items() if gains[f] >= least and not (f != best and (f.startswith(best) or best.lstrip("=").startswith(f.lstrip("="))))}
-    return chosen
+        word = names[best].lstrip("=")
+        holders = {f: ids for f, ids in holders.items() if not _one_begins_other(word, names[f].lstrip("="))}
 
 
-def fit_tagger(texts: list[str], toxic: list[bool], steps: int = 60, rate: float = 0.5) -> Tagger | None:
+def _one_begins_other(a: str, b: str) -> bool:
+    return a.startswith(b) or b.startswith(a)
+
+
+def fit_tagger(texts: list[str], toxic: list[bool], steps: int = 30, rate: float = 0.5, tokens_at_once: int = 200_000) -> Tagger | None:
     """Fit the chain by gradient steps on the likelihood of the labelled tokens; None without both labels."""
-    words = [t.encode().split() for t in texts]
-    forms = [{f for w in set(ws) for f in features(w)} for ws in words]
-    marked = label_forms([f for f, y in zip(forms, toxic, strict=True) if y], [f for f, y in zip(forms, toxic, strict=True) if not y])
+    index: dict[bytes, int] = {}
+    tokens = [np.array([index.setdefault(w, len(index)) for w in t.encode().split()], np.int64) for t in texts]
+    number: dict[str, int] = {}
+    own = [[number.setdefault(f, len(number)) for f in features(word)] for word in index]
+    names = list(number)
+    own = np.array([x + x[:1] * (1 + len(BEGINNINGS) - len(x)) for x in own], np.int64).reshape(-1, 1 + len(BEGINNINGS))
+    forms = [np.unique(own[np.unique(ids)]) for ids in tokens]
+    # Pairs of a word and the one before it in toxic texts, then of a form and the word before it.
+    pairs = [np.stack([ids[1:], ids[:-1]]) for ids, y in zip(tokens, toxic, strict=True) if y]
+    word, before = np.unique(np.concatenate([*pairs, np.zeros((2, 0), np.int64)], axis=1), axis=1)
+    contexts = np.unique(own[word] * len(index) + before[:, None]) // max(1, len(index))
+    marked = label_forms(
+        [f for f, y in zip(forms, toxic, strict=True) if y], [f for f, y in zip(forms, toxic, strict=True) if not y],
+        np.bincount(contexts, minlength=len(names)), names)
     if not marked or all(toxic):
         return None
-    seen = Counter(f for own in forms for f in own)
-    del forms
-    index: dict[bytes, int] = {}
-    ids = np.array([index.setdefault(w, len(index)) for ws in words for w in ws])
-    bounds = np.concatenate([[0], np.cumsum([len(ws) for ws in words])])
-    of_text = np.repeat(np.array(toxic), np.diff(bounds))
-    names: dict[str, int] = {}
-    pairs, hit = [], np.zeros(len(index), bool)
-    for word, i in index.items():
-        own = features(word)
-        hit[i] = not marked.isdisjoint(own)
-        pairs += [(i, names.setdefault(f, len(names))) for f in own if seen[f] >= 3]
-    of_word, of_name = np.array(pairs).T
-    truth = (hit[ids] & of_text).astype(float)
-    last = np.concatenate([[0.0], truth[:-1]])
-    last[bounds[:-1][np.diff(bounds) > 0]] = 0.0
-    true_moves = np.array([((last == i) & (truth == j)).sum() for i in (0, 1) for j in (0, 1)], float)
+    usual = np.bincount(np.concatenate(forms), minlength=len(names)) >= 3
+    first = np.ones(own.shape, bool)
+    first[:, 1:] = own[:, 1:] != own[:, :1]  # without the filling
+    of_word, of_name = np.nonzero(first)[0], own[first]
+    is_marked = np.zeros(len(names), bool)
+    is_marked[list(marked)] = True
+    hit = np.bincount(of_word, is_marked[of_name], len(index)) > 0
+    of_word, of_name = of_word[usual[of_name]], of_name[usual[of_name]]
+    del own, forms
+
+    blocks, held = [[]], 0
+    for ids, y in zip(tokens, toxic, strict=True):
+        if held > tokens_at_once:
+            blocks.append([])
+            held = 0
+        blocks[-1].append((ids, hit[ids] & y))
+        held += len(ids)
+    blocks = [(np.concatenate([i for i, _ in b]), np.concatenate([y for _, y in b]), np.cumsum([0, *(len(i) for i, _ in b)])) for b in blocks]
+
     # Parameters: one weight per feature, the bias, the four moves.
     values = np.zeros(len(names) + 5)
     values[-5] = -3.0
     square = np.full(len(values), 1e-6)
     for _ in range(steps):
         per_word = np.bincount(of_word, values[of_name], len(index)) + values[-5]
-        chance, joint = marginals(per_word[ids], bounds, values[-4:])
-        rest = np.bincount(ids, truth - chance, len(index))
-        slope = np.concatenate([
-            np.bincount(of_name, rest[of_word], len(names)), [rest.sum()], true_moves - joint.sum(1)]) - 0.01 * values
+        rest, moves = np.zeros(len(index)), np.zeros(4)
+        for ids, truth, bounds in blocks:
+            chance, joint = marginals(per_word[ids], bounds, values[-4:])
+            rest += np.bincount(ids, truth - chance, len(index))
+            last = np.concatenate([[False], truth[:-1]])
+            last[bounds[:-1][np.diff(bounds) > 0]] = False
+            moves += np.bincount(2 * last + truth, minlength=4) - joint.sum(1)
+        slope = np.concatenate([np.bincount(of_name, rest[of_word], len(names)), [rest.sum()], moves]) - 0.01 * values
         square += slope**2
         values += rate * slope / np.sqrt(square)
-    weights = {f: float(values[i]) for f, i in names.items() if abs(values[i]) > 0.02}
+    weights = {f: float(v) for f, v in zip(names, values, strict=False) if abs(v) > 0.02}
     return Tagger(weights, float(values[-5]), values[-4:].copy())
 
 
