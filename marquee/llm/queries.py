@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, mixing, near_dedup, secrets, sharding, token_counts, toxicity
+from marquee.llm import exact_dedup, language_id, mixing, near_dedup, repeats, secrets, sharding, token_counts, toxicity
 
 N_SHARDS = 8
 #: Documents with this toxicity or more are rejected.
@@ -38,6 +38,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.find_secrets(_table(spark, data_dir, "documents"))
 
 
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents hold."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     return mixing.mix_sources(_table(spark, data_dir, "documents")).drop("place", "copies")
