@@ -116,3 +116,11 @@ def _budget_cut(copies: DataFrame, budget: int, n_rows: int) -> float:
     fits = inside.withColumn("total", F.sum("size").over(Window.orderBy("finish"))).where(F.col("total") <= room)
     at = fits.agg(F.max("finish")).first()[0]
     return float(at) if at is not None else last.span / n_spans - 1e-12
+
+
+def repeat_by_mix(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The input rows, all columns kept, each as often as the mix takes it."""
+    mixed = mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, **options)
+    copies = mixed.where("copies > 0").groupBy(F.col("place").alias("__place")).agg(F.max("copies").alias("__copies"))
+    placed = docs.join(copies, shuffle_key(id_col, text_col, seed) == F.col("__place"))
+    return placed.withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)

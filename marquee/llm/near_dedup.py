@@ -219,3 +219,13 @@ def near_duplicates(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
     return placed.join(first, ["group", "worded"]).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The input rows, all columns kept, that stay when each group of near copies
+    keeps its row with the smallest id. Rows equal in id and text stay once."""
+    keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
+    named = keyed.select(F.struct(F.col(id_col).alias("id"), F.col("__key").alias("key")).alias("__id"), F.col(text_col).alias("text"))
+    found = near_duplicates(named, shingle_words, percent, "__id")
+    stay = found.where("kept").select(F.col("doc_id.key").alias("__key")).distinct()
+    return keyed.join(stay, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language_id, mixing, near_dedup, repeats, secrets, sharding, token_counts, toxicity
+from marquee.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, repeats, secrets, sharding, token_counts, toxicity
 
 N_SHARDS = 8
 #: Documents with this toxicity or more are rejected.
@@ -33,6 +33,11 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, with their positions."""
     return secrets.find_secrets(_table(spark, data_dir, "documents"))
