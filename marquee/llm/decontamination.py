@@ -61,16 +61,27 @@ class BlockIndex:
             return found
         place = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         term = np.where(self.terms[place] == hashes, place, len(self.terms))
-        # Passages overlap by half, so that each run as long as the longest item lies in one.
-        per_text = np.maximum(1, -(-np.diff(words.bounds) // self.longest) - 1)
+        # Texts are cut into segments as long as the longest item. Two in a row form a
+        # passage, so that each run of an item's length lies in one.
+        lengths = np.diff(words.bounds)
+        segments = -(-lengths // self.longest)
+        before = np.cumsum(segments) - segments
+        per_text = np.where(lengths > 0, np.maximum(1, segments - 1), 0)
         text = np.repeat(np.arange(len(per_text)), per_text)
         nth = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         start = words.bounds[text] + nth * self.longest
         stop = np.minimum(start + 2 * self.longest, words.bounds[text + 1])
+        # A segment's bound counts each of its words once.
+        known = np.flatnonzero(term < len(self.terms))
+        of_text = words.text_of_word()[known]
+        segment = before[of_text] + (known - words.bounds[of_text]) // self.longest
+        pair = np.unique(segment * len(self.terms) + term[known])
+        segment, word = pair // len(self.terms), pair % len(self.terms)
+        one, two = before[text] + nth, np.where(segments[text] > 1, before[text] + nth + 1, segments.sum())
         possible = np.zeros((len(self.highest), len(start)), bool)
         for block, highest in enumerate(self.highest):
-            bound = np.concatenate([[0.0], np.cumsum(highest[term])])
-            possible[block] = bound[stop] - bound[start] >= self.least_score - 1e-9
+            bound = np.bincount(segment, highest[word], segments.sum() + 1)
+            possible[block] = bound[one] + bound[two] >= self.least_score - 1e-9
         for i in np.flatnonzero(possible.any(0)):
             own = np.unique(term[start[i] : stop[i]])
             own = own[own < len(self.terms)]
@@ -78,7 +89,8 @@ class BlockIndex:
             blocks = possible[:, i] & (self.highest[:, own].sum(1) >= self.least_score - 1e-9)
             if not blocks.any():
                 continue
-            at = np.concatenate([np.arange(self.postings[t], self.postings[t + 1]) for t in own])
+            count = self.postings[own + 1] - self.postings[own]
+            at = np.arange(count.sum()) + np.repeat(self.postings[own] - np.cumsum(count) + count, count)
             scores = np.bincount(self.item[at], self.weight[at], len(self.ids))
             for item in np.flatnonzero(scores >= self.least_score):
                 overlap = self._overlap(item, hashes[start[i] : stop[i]])
