@@ -393,12 +393,18 @@ def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
+def _stream_path(data_dir: str, name: str) -> str:
+    """A table's path as a glob: streams read a single file only by a pattern, a folder by either."""
+    folder, _, leaf = tables.table_path(data_dir, name).rpartition("/")
+    return f"{folder}/{{{leaf}}}"
+
+
 def ingest_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _seeded_table(spark, data_dir, "stream-table")
     work = new_workspace(spark, "stream-ingest")
     ST.ingest_landing_stream(
-        spark, data_dir, tables.table_path(data_dir, "feed_files"), table,
-        f"{work}/file-log", f"{work}/checkpoint", file_glob="feed_rows.parquet",
+        spark, _stream_path(data_dir, "feed_rows"), tables.table_path(data_dir, "feed_files"), table,
+        f"{work}/file-log", f"{work}/checkpoint",
     )
     return ST.stored_table(spark, table).select(*STORED_COLUMN_NAMES)
 
@@ -407,8 +413,8 @@ def ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _seeded_table(spark, data_dir, "stream-table")
     work = new_workspace(spark, "stream-ingest")
     ST.ingest_landing_stream(
-        spark, data_dir, tables.table_path(data_dir, "feed_files"), table,
-        f"{work}/file-log", f"{work}/checkpoint", file_glob="feed_rows.parquet",
+        spark, _stream_path(data_dir, "feed_rows"), tables.table_path(data_dir, "feed_files"), table,
+        f"{work}/file-log", f"{work}/checkpoint",
     )
     return ST.file_log(spark, f"{work}/file-log", tables.feed_files(spark, data_dir))
 
@@ -416,8 +422,8 @@ def ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_workspace(spark, "stream-lookups")
     SL.stream_title_lookups(
-        spark, data_dir, lambda: _catalog(spark, data_dir), f"{work}/answers",
-        f"{work}/checkpoint", file_glob="lookup_requests.parquet",
+        spark, _stream_path(data_dir, "lookup_requests"), lambda: _catalog(spark, data_dir), f"{work}/answers",
+        f"{work}/checkpoint",
     )
     return SL.read_answers(spark, f"{work}/answers")
 

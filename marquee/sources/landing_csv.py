@@ -15,6 +15,8 @@ movie columns as raw text), ready for :func:`marquee.operators.clean.parse_lines
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,7 +57,8 @@ def with_record_metadata(raw: DataFrame, landing_root: str, width: int) -> DataF
     ``raw`` must still carry the file source's ``_metadata`` column.
     """
     root = _escape_regex(_strip_scheme(landing_root.rstrip("/") + "/"))
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
+    path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))  # Spark gives paths URL-encoded
     return raw.select(
         F.regexp_replace(path, "^" + root, "").alias("src_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -115,10 +118,7 @@ def read_landed_csv(
 
 
 def _strip_scheme(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
 
 
 def _escape_regex(text: str) -> str:

@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="marquee-checkpoints-")
     sc.setCheckpointDir(configured)
@@ -93,3 +95,9 @@ def commit_folder(spark: SparkSession, staging: str, final: str) -> bool:
 def staging_path(parent: str, label: str) -> str:
     """A hidden staging folder inside ``parent``."""
     return os.path.join(parent, f"_staging-{label}-{uuid.uuid4().hex[:12]}")
+
+
+def batch_name(spark: SparkSession, batch_id: int) -> str:
+    """A name for a running micro-batch that no other stream's batch has."""
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+    return f"{stream_id}-{batch_id:012d}"

@@ -5,11 +5,12 @@ line: src_file, src_line and the 28 raw text columns). Each micro-batch is
 cleaned and loaded exactly like the batch ETL; the stored table itself is
 the state, so no watermark is needed: keys never expire.
 
-Exactly once: each micro-batch commits its load and its per-file record
-under the batch id (an all-or-nothing folder rename), so a batch replayed
-after a failure finds its commits and writes nothing twice. Files are also
-remembered by name: a file delivered again under a name already recorded
-contributes nothing.
+Exactly once: each micro-batch commits its load and its record (an
+all-or-nothing folder rename) under the stream's id and the batch number, so a
+batch replayed after a failure finds its commits and writes nothing twice. A
+stream with a renewed checkpoint has another id, so its batches are never taken
+for earlier ones. Lines are remembered by file and line number: a line delivered
+again contributes nothing, and the rest of a file may arrive in later batches.
 """
 
 from __future__ import annotations
@@ -24,44 +25,53 @@ from marquee.operators import clean as C
 from marquee.plans import etl
 from marquee.schema import MOVIE_COLUMN_NAMES
 from marquee.sources import movie_table
-from marquee.sources.storage import commit_folder, make_dirs, path_exists, staging_path
+from marquee.sources.storage import batch_name, commit_folder, make_dirs, path_exists, staging_path
 
 RAW_LINE_SCHEMA = T.StructType(
     [T.StructField("src_file", T.StringType()), T.StructField("src_line", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in MOVIE_COLUMN_NAMES]
 )
 FILE_LOG_SCHEMA = "src_file string, valid boolean, n_rows bigint, n_clean bigint, n_inserted bigint"
+#: A record has a row of counts per file, and a row with `src_line` per line read.
+RECORD_SCHEMA = f"{FILE_LOG_SCHEMA}, src_line bigint"
+
+
+def _records(spark: SparkSession, log_path: str) -> DataFrame:
+    return spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
 
 
 def read_file_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Per processed file: header validity, lines, cleaned lines, movies stored."""
-    return spark.read.schema(FILE_LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log_path)
+    """Per batch and processed file: header validity, lines, cleaned lines, movies stored."""
+    return _records(spark, log_path).where("src_line IS NULL").drop("src_line")
 
 
 def ingest_batch(
     spark: SparkSession,
     batch: DataFrame,
-    batch_id: int,
+    name: str,
     manifest: DataFrame,
     table: movie_table.MovieTable,
     log_path: str,
 ) -> None:
-    """Clean and load one micro-batch of landed lines; record each file once."""
-    log_entry = os.path.join(log_path, f"batch-{batch_id:012d}")
+    """Clean and load one micro-batch of landed lines; count each line once."""
+    log_entry = os.path.join(log_path, name)
     if path_exists(spark, log_entry):
         return
-    seen = read_file_log(spark, log_path).select("src_file")
-    fresh = batch.join(seen, "src_file", "left_anti")
+    seen = _records(spark, log_path).where("src_line IS NOT NULL").select("src_file", "src_line").distinct()
+    fresh = batch.join(seen, ["src_file", "src_line"], "left_anti")
     lines = C.parse_lines(fresh, manifest).persist()
-    load_id = f"stream-{batch_id:012d}"
-    etl.load_new_movies(spark, C.clean_lines(lines), table, load_id)
-    lineage = etl.appended_lineage(spark, table, load_id)
-    batch_files = manifest.join(lines.select("src_file").distinct(), "src_file", "left_semi")
-    counts = etl.file_counts(lines, batch_files, lineage)
-    staging = staging_path(log_path, f"batch-{batch_id:012d}")
-    counts.write.mode("overwrite").parquet(staging)
-    commit_folder(spark, staging, log_entry)
-    lines.unpersist()
+    try:
+        load_id = f"stream-{name}"
+        etl.load_new_movies(spark, C.clean_lines(lines), table, load_id)
+        lineage = etl.appended_lineage(spark, table, load_id)
+        batch_files = manifest.join(lines.select("src_file").distinct(), "src_file", "left_semi")
+        counts = etl.file_counts(lines, batch_files, lineage)
+        record = counts.unionByName(lines.select("src_file", "src_line").distinct(), allowMissingColumns=True)
+        staging = staging_path(log_path, name)
+        record.write.mode("overwrite").parquet(staging)
+        commit_folder(spark, staging, log_entry)
+    finally:
+        lines.unpersist()
 
 
 def ingest_landing_stream(
@@ -88,7 +98,7 @@ def ingest_landing_stream(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         manifest = spark.read.parquet(manifest_path)
-        ingest_batch(spark, batch, batch_id, manifest, table, log_path)
+        ingest_batch(spark, batch, batch_name(spark, batch_id), manifest, table, log_path)
 
     query = (
         lines.writeStream.foreachBatch(each_batch)
@@ -139,7 +149,7 @@ def ingest_landed_csv_stream(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         manifest = spark.read.parquet(manifest_path)
         rows = lines_from_records(with_record_metadata(batch, landing_root, width), manifest)
-        ingest_batch(spark, rows, batch_id, manifest, table, log_path)
+        ingest_batch(spark, rows, batch_name(spark, batch_id), manifest, table, log_path)
 
     query = (
         records.writeStream.foreachBatch(each_batch)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marquee.operators.lookups import serve_title_lookups
-from marquee.sources.storage import commit_folder, make_dirs, path_exists, staging_path
+from marquee.sources.storage import batch_name, commit_folder, make_dirs, path_exists, staging_path
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -27,12 +27,15 @@ REQUEST_SCHEMA = T.StructType([
 ANSWER_SCHEMA = "request_id bigint, movie_id bigint, found boolean"
 
 
-def answer_batch(spark: SparkSession, batch: DataFrame, batch_id: int, movies: DataFrame, out_path: str) -> None:
-    final = os.path.join(out_path, f"batch-{batch_id:012d}")
+def answer_batch(spark: SparkSession, batch: DataFrame, name: str, movies: DataFrame, out_path: str) -> None:
+    """Answer the requests of one micro-batch that have no stored answer yet."""
+    final = os.path.join(out_path, name)
     if path_exists(spark, final):
         return
-    staging = staging_path(out_path, f"batch-{batch_id:012d}")
-    serve_title_lookups(batch, movies).write.mode("overwrite").parquet(staging)
+    answered = read_answers(spark, out_path).select("request_id").distinct()
+    staging = staging_path(out_path, name)
+    open_requests = batch.join(answered, "request_id", "left_anti")
+    serve_title_lookups(open_requests, movies).write.mode("overwrite").parquet(staging)
     commit_folder(spark, staging, final)
 
 
@@ -57,7 +60,7 @@ def stream_title_lookups(
     requests = reader.parquet(requests_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        answer_batch(spark, batch, batch_id, movies(), out_path)
+        answer_batch(spark, batch, batch_name(spark, batch_id), movies(), out_path)
 
     query = (
         requests.writeStream.foreachBatch(each_batch)
