@@ -6,9 +6,9 @@ t + t values serve t * t tables, and the number of minhashes grows with the
 square root of the tables. Texts that share a key are candidates; every
 candidate is confirmed on the full shingle sets before it counts as a link.
 
-Texts with equal sets are one node. Of the nodes that share a key, one is drawn
-by hash and the others are paired with it alone; each table draws anew. This is
-done inside each task first, and only the drawn node goes on to meet those of
+Texts with equal sets are one node. Of the nodes that share a key, two are drawn
+by hash and the others are paired with these alone; each table draws anew. This is
+done inside each task first, and only the drawn nodes go on to meet those of
 other tasks, so a large group of near copies never gathers in one place and its
 pairs are never listed.
 """
@@ -83,7 +83,7 @@ def table_keys(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def _find_sets(size: int):
     """Rows (doc_id, row, n_shingles, node, keys, near): `keys` only where the node
-    is the one drawn in this task for that key, `near` the nodes it shares a key with here."""
+    is one of the two drawn in this task for that key, `near` the nodes it shares a key with here."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -113,12 +113,12 @@ def _compare(held: list[tuple]) -> pa.RecordBatch:
     for table in range(keys.shape[1]):
         own = keys[once, table]
         order = np.lexsort((mix(nodes[once].view(np.uint64) ^ own), own))
-        _, start, group = np.unique(own[order], return_index=True, return_inverse=True)
-        least = order[start]
+        _, start, group, size = np.unique(own[order], return_index=True, return_inverse=True, return_counts=True)
         group = group[np.argsort(order)]
-        kept[least, table] = True
-        others = np.flatnonzero(least[group] != np.arange(len(once)))
-        pairs.append(np.stack([others, least[group[others]]]))
+        for drawn in (order[start], order[start + size - 1]):
+            kept[drawn, table] = True
+            others = np.flatnonzero(drawn[group] != np.arange(len(once)))
+            pairs.append(np.stack([others, drawn[group[others]]]))
     near = np.unique(np.concatenate(pairs, axis=1), axis=1)
     sent, linked = np.zeros(len(nodes), np.int64), np.zeros(len(nodes), np.int64)
     sent[once] = kept.sum(1)
@@ -175,7 +175,7 @@ def near_duplicates(
     words are linked with nothing, so each is kept. Repeated rows are copies. An
     empty table gives an empty result. Other columns are ignored.
 
-    Every node is paired with the node drawn for each of its keys. First each
+    Every node is paired with the nodes drawn for each of its keys. First each
     node's most frequent partner is tested, then those of its other partners
     that are still in another component.
     """
@@ -186,10 +186,12 @@ def near_duplicates(
         _find_sets(shingle_words), f"doc_id {id_type}, row long, n_shingles long, node long, keys array<long>, near array<long>"))
 
     same_key = Window.partitionBy("key")
-    drawn = F.min(F.struct(F.xxhash64("node", "key"), "node")).over(same_key)["node"]
-    met = rows.select("node", F.explode("keys").alias("key")).select("node", drawn.alias("least"))
-    here = rows.select("node", F.explode("near").alias("least"))
-    partners = met.unionByName(here).where("node <> least").groupBy(F.col("least").alias("a"), F.col("node").alias("b")).count()
+    place = F.struct(F.xxhash64("node", "key"), "node")
+    drawn = F.array(F.min(place).over(same_key)["node"], F.max(place).over(same_key)["node"])
+    met = rows.select("node", F.explode("keys").alias("key")).select("node", drawn.alias("drawn"))
+    met = met.select("node", F.explode("drawn").alias("other"))
+    here = rows.select("node", F.explode("near").alias("other"))
+    partners = met.unionByName(here).where("node <> other").groupBy(F.col("other").alias("a"), F.col("node").alias("b")).count()
     partners = partners.withColumn("turn", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")))
     partners = checkpointed(spark, partners.select("a", "b", "turn"))
 
