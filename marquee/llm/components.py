@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to the larger ones, then to the smaller ones. Paths shrink about
     by half each time, and no node ever holds more than its own edges. Minima
-    are aggregated before they are shuffled, and each round is checkpointed.
+    are aggregated before they are shuffled, and each round is checkpointed once.
     """
     spark = edges.sparkSession
     edges = checkpointed(spark, edges.select(
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = checkpointed(spark, _point_to_least(both, F.col("b") > F.col("a")))
+        edges = _point_to_least(both, F.col("b") > F.col("a"))
         edges = checkpointed(spark, _point_to_least(edges, F.lit(True)))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
@@ -34,8 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _point_to_least(edges: DataFrame, moved) -> DataFrame:
     """Per node a, edges from its moved neighbours (and itself) to the least of its neighbours and itself."""
-    least = checkpointed(edges.sparkSession, edges.groupBy("a").agg(F.min("b").alias("least")).select(
-        F.col("a").alias("of"), F.least("least", "a").alias("least")))
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), F.least("least", "a").alias("least"))
     handed = edges.where(moved).join(least, F.col("a") == F.col("of")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     own = least.select(F.col("of").alias("a"), F.col("least").alias("b"))
     return handed.unionByName(own).where("a > b").distinct()

@@ -210,7 +210,8 @@ def near_duplicates(
     for end in ("a", "b"):
         apart = apart.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
     apart = apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-    roots = connected_components(links.unionByName(confirmed(apart)))
+    joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(joined.unionByName(confirmed(apart)))
 
     # A text without words is a component of its own, named by its row.
     placed = rows.drop("keys", "near").join(roots, "node", "left").withColumn(

@@ -9,6 +9,7 @@ probability to be toxic; a document's score is the chance that any likely one is
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -227,16 +228,26 @@ def fit_tagger(texts: list[str], toxic: list[bool], steps: int = 30, rate: float
 def fit_from_labels(
     docs: DataFrame, labels: DataFrame, max_texts: int = 1500, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> Tagger | None:
-    """Fit on at most `max_texts` labelled texts of each label, chosen by a hash of their ids."""
+    """Fit on at most `max_texts` labelled texts of each label, chosen by a hash of their ids.
+
+    One task fits the chain, as the bound holds its input small at any corpus size;
+    only the weights reach the driver.
+    """
     chosen = None
     for label in (0, 1):
         part = labels.where(F.col(label_col) == label).select(F.col(id_col).alias("labelled_id"), F.lit(label).alias("label"))
         part = part.where("labelled_id IS NOT NULL").distinct().orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(max_texts)
         chosen = part if chosen is None else chosen.unionByName(part)
     rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["labelled_id"]).where(docs[text_col].isNotNull())
-    rows = rows.select("labelled_id", docs[text_col].alias("text"), "label").dropDuplicates(["labelled_id", "label"]).collect()
-    rows.sort(key=lambda r: (r.labelled_id, r.label))
-    return fit_tagger([r.text for r in rows], [r.label == 1 for r in rows])
+    rows = rows.select("labelled_id", "label", docs[text_col].alias("text")).dropDuplicates(["labelled_id", "label"])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = sorted(row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        tagger = fit_tagger([text for _, _, text in held], [label == 1 for _, label, _ in held])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(tagger)], pa.binary())], ["tagger"])
+
+    fitted = rows.repartition(1).mapInArrow(fit, "tagger binary").collect()
+    return pickle.loads(fitted[0].tagger) if fitted else None
 
 
 def tag_documents(docs: DataFrame, tagger: Tagger | None, text_col: str = "text", span_at: float = 0.5) -> DataFrame:
