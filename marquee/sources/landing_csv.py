@@ -17,12 +17,11 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.functions.text import normalize_name
-from marquee.operators.positions import running_before
 from marquee.schema import MOVIE_COLUMN_NAMES
 
 
@@ -73,9 +72,13 @@ def lines_from_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
     ``records`` has src_file, _block and _fields, in file order within each
     task (as a file scan produces them).
     """
-    ordered = records.withColumn("_mono", F.monotonically_increasing_id())
-    numbered = running_before(ordered, ["src_file", "_block", "_mono"], None, "_before")
-    starts = numbered.groupBy("src_file").agg(F.min("_before").alias("_start"))
+    ordered = records.withColumn("_row", F.monotonically_increasing_id())
+    # One task reads a block in order, so a record's place in it is its row id less the lowest one.
+    blocks = ordered.groupBy("src_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        "src_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift")
+    )
     names = F.transform("header", normalize_name)
     # First position of each normalized name; a file whose names collide is
     # rejected by header validation, this only keeps the map well formed.
@@ -86,8 +89,8 @@ def lines_from_records(records: DataFrame, manifest: DataFrame) -> DataFrame:
             distinct, F.transform(distinct, lambda n: F.array_position(names, n).cast("int"))
         ).alias("_pos"),
     )
-    with_line = numbered.join(starts, "src_file").withColumn(
-        "_line", F.col("_before") - F.col("_start")
+    with_line = ordered.join(starts, ["src_file", "_block"]).withColumn(
+        "_line", F.col("_row") + F.col("_shift")
     ).where(F.col("_line") > 0)
     joined = with_line.join(positions, "src_file")
     cols = [
