@@ -15,16 +15,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour to the larger ones, then to the smaller ones. Paths shrink about
     by half each time, and no node ever holds more than its own edges. Minima
     are aggregated before they are shuffled, and each round is checkpointed once.
+    Edges that already point to their roots take a single round.
     """
     spark = edges.sparkSession
     edges = checkpointed(spark, edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    before = None
+    before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _point_to_least(both, F.col("b") > F.col("a"))
         edges = checkpointed(spark, _point_to_least(edges, F.lit(True)))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             roots = edges.select("b").distinct()
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
@@ -32,6 +33,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def _state(edges: DataFrame) -> tuple:
+    """A count and checksum that change with the edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def _point_to_least(edges: DataFrame, moved) -> DataFrame:
     """Per node a, edges from its moved neighbours (and itself) to the least of its neighbours and itself."""
     least = edges.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("of"), F.least("least", "a").alias("least"))

@@ -149,6 +149,8 @@ def _packed_sets(size: int):
 
 
 def _confirm(percent: int):
+    """Of pairs of nodes, the classes of those whose sets are alike enough."""
+
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked, last, x = [], None, None
@@ -158,7 +160,8 @@ def _confirm(percent: int):
                 y = decode(right.as_py())
                 both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
                 linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
+            classes = pa.RecordBatch.from_arrays([batch.column("a_class"), batch.column("b_class")], ["a", "b"])
+            yield classes.filter(pa.array(linked))
 
     return confirm
 
@@ -200,22 +203,25 @@ def near_duplicates(
         asked, "node", "left_semi").dropDuplicates(["node"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        """Links between the classes of those pairs of nodes that are alike enough."""
         right = pairs.join(members.select(F.col("node").alias("b"), F.col("members").alias("right")), "b")
         both = right.join(members.select(F.col("node").alias("a"), F.col("members").alias("left")), "a")
-        return checkpointed(spark, both.select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"))
+        return checkpointed(spark, both.select("a", "b", "left", "right", "a_class", "b_class").mapInArrow(_confirm(percent), "a long, b long"))
 
-    links = confirmed(partners.where("turn = 1").select("a", "b"))
-    roots = connected_components(links)
+    closest = partners.where("turn = 1").select("a", "b", F.col("a").alias("a_class"), F.col("b").alias("b_class"))
+    roots = connected_components(confirmed(closest))
     apart = partners.where("turn > 1")
     for end in ("a", "b"):
         apart = apart.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
-    apart = apart.where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
-    joined = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    roots = connected_components(joined.unionByName(confirmed(apart)))
+        apart = apart.withColumn(f"{end}_class", F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
+    # Only the classes found so far are joined further, a far smaller graph than that of all nodes.
+    merged = connected_components(confirmed(apart.where("a_class <> b_class").drop("turn")))
+    merged = merged.select(F.col("node").alias("class"), F.col("root").alias("merged"))
 
     # A text without words is a component of its own, named by its row.
-    placed = rows.drop("keys", "near").join(roots, "node", "left").withColumn(
-        "group", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")).otherwise(F.col("row")))
+    placed = rows.drop("keys", "near").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
+    placed = placed.join(merged, "class", "left").withColumn(
+        "group", F.when(F.col("n_shingles") > 0, F.coalesce("merged", "class")).otherwise(F.col("row")))
     group = ["group", (F.col("n_shingles") > 0).alias("worded")]
     placed = checkpointed(spark, placed.select("doc_id", "row", "n_shingles", *group))
     first = checkpointed(spark, placed.groupBy("group", "worded").agg(
