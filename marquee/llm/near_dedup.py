@@ -194,7 +194,10 @@ def near_duplicates(
     met = rows.select("node", F.explode("keys").alias("key")).select("node", drawn.alias("drawn"))
     met = met.select("node", F.explode("drawn").alias("other"))
     here = rows.select("node", F.explode("near").alias("other"))
-    partners = met.unionByName(here).where("node <> other").groupBy(F.col("other").alias("a"), F.col("node").alias("b")).count()
+    # Two drawn nodes meet in both orders; one comparison serves both.
+    pair = F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")
+    partners = met.unionByName(here).where("node <> other").groupBy(*pair).agg(F.count("*").alias("count"), F.min("other").alias("a"))
+    partners = partners.withColumn("b", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")))
     partners = partners.withColumn("turn", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")))
     partners = checkpointed(spark, partners.select("a", "b", "turn"))
 
