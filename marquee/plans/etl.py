@@ -169,12 +169,13 @@ def refresh_day(
 ) -> EtlResult:
     """The scheduled daily job: run the ETL over the files landed on one UTC day.
 
-    The load id is the day, so rerunning a day finds its load committed and
-    appends nothing. Days must run in date order for ids to follow source order.
+    Rerunning a day appends only movies that aren't stored yet, such as those of
+    files that landed after its last run. Days must run in date order for ids to
+    follow source order.
     """
     day_files = files.where(utc_date(F.col("landed_at")) == F.lit(day).cast("date"))
     day_rows = rows.join(day_files.select("src_file"), "src_file", "left_semi")
-    return run_etl(spark, day_rows, day_files, table, cleaned_csv_path, "load", f"day-{day}")
+    return run_etl(spark, day_rows, day_files, table, cleaned_csv_path, "load", f"day-{day}-{uuid.uuid4().hex[:12]}")
 
 
 def run_etl_from_csv(

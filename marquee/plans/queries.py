@@ -82,7 +82,9 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.quarantine_missing_keys(_lines(spark, data_dir))
+    quarantine = new_workspace(spark, "quarantined-lines")
+    C.quarantine_missing_keys(_lines(spark, data_dir)).write.parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def with_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,23 @@ def test_load_appends_unseen_keys_once_with_rising_ids(spark):
     assert not replay.committed and movie_table.read_table(spark, table).count() == 5
 
 
+def test_rerunning_a_day_loads_files_that_landed_after_its_first_run(spark):
+    header = ["movie_title", "title_year", "director_name", "budget", "gross", "imdb_score"]
+    files = feed_files(spark, [("morning.csv", ts(1, 8), header), ("evening.csv", ts(1, 20), header), ("next.csv", ts(2), header)])
+    rows = feed_rows(spark, [
+        ("morning.csv", 1, movie("A", "2000", "D")), ("evening.csv", 1, movie("A", "2000", "D")),
+        ("evening.csv", 2, movie("B", "2001", "D")), ("next.csv", 1, movie("C", "2002", "D"))])
+    table = new_workspace(spark, "test-refresh-day")
+    movie_table.create_table(spark, table)
+    landed = files.where("src_file = 'morning.csv'")
+    assert etl.refresh_day(spark, rows, landed, table, "2026-01-01").load.n_appended == 1
+    assert etl.refresh_day(spark, rows, files, table, "2026-01-01").load.n_appended == 1
+    assert etl.refresh_day(spark, rows, files, table, "2026-01-01").load.n_appended == 0
+    assert etl.refresh_day(spark, rows, files, table, "2026-01-02").load.n_appended == 1
+    stored = movie_table.read_table(spark, table).orderBy("id").collect()
+    assert [r.unique_key for r in stored] == ["A_2000.0_D", "B_2001.0_D", "C_2002.0_D"]
+
+
 def _load_id(spark, table):
     loads = [d for d in movie_table.committed_loads(spark, table) if d != "load-initial"]
     return loads[0][len("load-"):]
