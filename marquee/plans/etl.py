@@ -91,12 +91,14 @@ def run_etl(
     cleaned_csv_path: str | None,
     until: str = "load",
     load_id: str | None = None,
+    rejected_path: str | None = None,
 ) -> EtlResult:
     """Run the batch ETL up to ``until``: 'extract', 'transform' or 'load'.
 
     'extract' types the lines and writes nothing. 'transform' also cleans and
     writes the cleaned CSV folder, leaving the stored table untouched. 'load'
-    also appends unseen movies to ``table`` (a path or a MovieTable).
+    also appends unseen movies to ``table`` (a path or a MovieTable). Both write
+    the files with an invalid header, and the reason, to ``rejected_path`` if given.
     """
     if until not in ("extract", "transform", "load"):
         raise ValueError(f"until must be 'extract', 'transform' or 'load', not {until!r}")
@@ -104,6 +106,9 @@ def run_etl(
     rejected = rejected_files(files)
     if until == "extract":
         return EtlResult(lines, None, rejected, None, None)
+    if rejected_path is not None:
+        rejected.write.parquet(rejected_path)
+        rejected = spark.read.parquet(rejected_path)
     clean = C.clean_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     if cleaned_csv_path is not None:
         write_movie_csv(clean, cleaned_csv_path)

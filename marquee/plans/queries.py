@@ -136,7 +136,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = new_workspace(spark, "run-etl-cleaned-csv")
     result = etl.run_etl(
         spark, tables.feed_rows(spark, data_dir), tables.feed_files(spark, data_dir),
-        table, cleaned, until="load",
+        table, cleaned, until="load", rejected_path=new_workspace(spark, "run-etl-rejected-files"),
     )
     return result.table.select(*STORED_COLUMN_NAMES)
 

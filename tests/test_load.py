@@ -90,6 +90,17 @@ def test_rerunning_a_day_loads_files_that_landed_after_its_first_run(spark):
     assert [r.unique_key for r in stored] == ["A_2000.0_D", "B_2001.0_D", "C_2002.0_D"]
 
 
+def test_a_run_records_the_files_it_rejects(spark):
+    header = ["movie_title", "title_year", "director_name", "budget", "gross", "imdb_score"]
+    files = feed_files(spark, [("good.csv", ts(1), header), ("no_score.csv", ts(1), header[:-1])])
+    rows = feed_rows(spark, [("good.csv", 1, movie("A", "2000", "D")), ("no_score.csv", 1, movie("B", "2001", "D"))])
+    path, table = new_workspace(spark, "test-rejected"), new_workspace(spark, "test-rejecting-run")
+    movie_table.create_table(spark, table)
+    result = etl.run_etl(spark, rows, files, table, None, rejected_path=path)
+    assert [r.src_file for r in spark.read.parquet(path).collect()] == ["no_score.csv"]
+    assert result.load.n_appended == 1
+
+
 def _load_id(spark, table):
     loads = [d for d in movie_table.committed_loads(spark, table) if d != "load-initial"]
     return loads[0][len("load-"):]
