@@ -11,6 +11,10 @@ by hash and the others are paired with these alone; each table draws anew. This
 done inside each task first, and only the drawn nodes go on to meet those of
 other tasks, so a large group of near copies never gathers in one place and its
 pairs are never listed.
+
+That joins most near copies. An exact pass finds the links still missing between
+the components so far. With shingles in one order, rarest first, two sets that are
+alike enough share one of their early shingles, so only such pairs are confirmed.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ BANDS, ROWS = 8, 2
 NODES_AT_ONCE = 20_000
 _SEEDS = np.random.default_rng(11).integers(0, 2**64, 2 * BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _SET_BITS = np.uint64(2**40 - 1)
+#: Counters for how common shingles are; a shared counter costs time, never a link.
+COUNTERS = 2**20
 
 
 def lower_ascii(column: str):
@@ -166,6 +172,65 @@ def _confirm(percent: int):
     return confirm
 
 
+def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counters of the shingles that several sets of a batch hold."""
+    for batch in batches:
+        shingles, counts = np.unique(np.concatenate([decode(m) for m in batch.column(0).to_pylist()] or [np.zeros(0, np.uint64)]), return_counts=True)
+        at = (shingles[counts > 1] % np.uint64(COUNTERS)).astype(np.int64)
+        sums = np.bincount(at, counts[counts > 1])
+        counters = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(counters), pa.array(sums[counters].astype(np.int64))], ["counter", "n"])
+
+
+def _early_shingles(percent: int, common):
+    """Per node, the first shingles, rarest first, of which any set at least as large and alike enough has one early too."""
+
+    def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, firsts = [], []
+            for members in batch.column(1).to_pylist():
+                shingles = decode(members)
+                order = np.lexsort((shingles, common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
+                sizes.append(len(shingles))
+                firsts.append(shingles[order[: len(shingles) * (100 - percent) // 100 + 1]].view(np.int64))
+            bounds = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
+            flat = pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(bounds, flat)], ["node", "size", "early"])
+
+    return early
+
+
+def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
+    """All pairs of nodes in different classes that could be alike enough: `a, b, a_class, b_class`.
+
+    `left` counts a set's shingles from the shared one on. If that is the first
+    one shared, no more than the lesser `left` can be shared.
+    """
+    spark = members.sparkSession
+    counted = members.select("members").mapInArrow(_repeated_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    early = members.select("node", "members").mapInArrow(
+        _early_shingles(percent, spark.sparkContext.broadcast(common)), "node long, size long, early array<long>")
+    early = checkpointed(spark, classed(early.withColumn("class", F.col("node")), "class"))
+    held = early.select("node", "class", "size", F.posexplode("early").alias("place", "shingle")).withColumn("left", F.col("size") - F.col("place")).drop("place")
+
+    # Most early shingles are held by one class only. In the others the largest class is not paired with itself.
+    classes = held.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.count("*").alias("classes"), F.max(F.struct("n", "class"))["class"].alias("largest")).where("classes > 1").drop("classes")
+    held = checkpointed(spark, held.join(classes, "shingle").withColumn("in_largest", F.col("class") == F.col("largest")).drop("largest"))
+    smaller = held.where(F.col("left") * (100 + percent) >= F.col("size") * (2 * percent)).withColumn(
+        "meets", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    x, y = smaller.alias("x"), held.withColumn("meets", F.col("in_largest")).alias("y")
+    possible = (
+        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.meets") == F.col("y.meets")) & (F.col("x.class") != F.col("y.class"))
+        & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
+        & (F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent))
+    return x.join(y, possible).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.class").alias("a_class"), F.col("y.class").alias("b_class")).distinct()
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -180,7 +245,8 @@ def near_duplicates(
 
     Every node is paired with the nodes drawn for each of its keys. First each
     node's most frequent partner is tested, then those of its other partners
-    that are still in another component.
+    that are still in another component, and last all pairs of nodes with
+    partners that are still in different components and could be alike enough.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), lower_ascii(text_col).alias("text"))
@@ -211,20 +277,26 @@ def near_duplicates(
         both = right.join(members.select(F.col("node").alias("a"), F.col("members").alias("left")), "a")
         return checkpointed(spark, both.select("a", "b", "left", "right", "a_class", "b_class").mapInArrow(_confirm(percent), "a long, b long"))
 
+    found = []
+
+    def classed(frame: DataFrame, column: str) -> DataFrame:
+        """The frame with the nodes of a column replaced by their classes so far."""
+        for step in found:
+            frame = frame.join(step.select(F.col("node").alias(column), "root"), column, "left").withColumn(
+                column, F.coalesce("root", column)).drop("root")
+        return frame
+
     closest = partners.where("turn = 1").select("a", "b", F.col("a").alias("a_class"), F.col("b").alias("b_class"))
-    roots = connected_components(confirmed(closest))
-    apart = partners.where("turn > 1")
-    for end in ("a", "b"):
-        apart = apart.join(roots.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")), end, "left")
-        apart = apart.withColumn(f"{end}_class", F.coalesce(f"{end}_root", end)).drop(f"{end}_root")
+    found.append(connected_components(confirmed(closest)))
     # Only the classes found so far are joined further, a far smaller graph than that of all nodes.
-    merged = connected_components(confirmed(apart.where("a_class <> b_class").drop("turn")))
-    merged = merged.select(F.col("node").alias("class"), F.col("root").alias("merged"))
+    apart = partners.where("turn > 1").select("a", "b", F.col("a").alias("a_class"), F.col("b").alias("b_class"))
+    apart = classed(classed(apart, "a_class"), "b_class")
+    found.append(connected_components(confirmed(apart.where("a_class <> b_class"))))
+    found.append(connected_components(confirmed(_pairs_apart(members, classed, percent))))
 
     # A text without words is a component of its own, named by its row.
-    placed = rows.drop("keys", "near").join(roots, "node", "left").withColumn("class", F.coalesce("root", "node"))
-    placed = placed.join(merged, "class", "left").withColumn(
-        "group", F.when(F.col("n_shingles") > 0, F.coalesce("merged", "class")).otherwise(F.col("row")))
+    placed = classed(rows.drop("keys", "near").withColumn("class", F.col("node")), "class").withColumn(
+        "group", F.when(F.col("n_shingles") > 0, F.col("class")).otherwise(F.col("row")))
     group = ["group", (F.col("n_shingles") > 0).alias("worded")]
     placed = checkpointed(spark, placed.select("doc_id", "row", "n_shingles", *group))
     first = checkpointed(spark, placed.groupBy("group", "worded").agg(

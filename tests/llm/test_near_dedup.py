@@ -53,6 +53,21 @@ def test_components_equal_brute_force(make_docs):
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+def test_near_copies_among_many_texts_with_one_template(make_docs):
+    rng = np.random.default_rng(4)
+    template = [f"t{i}" for i in range(150)]
+    rows = []
+    for i in range(600):
+        own = [f"own{i}x{j}" for j in range(22)]
+        rows.append((i, " ".join(template + own)))
+        if i % 5 == 0:
+            own[rng.integers(22)] = "changed"
+            rows.append((10_000 + i, " ".join(template + own)))
+    want = {i: i % 10_000 for i, _ in rows}
+    got = near_dedup.near_duplicates(make_docs(rows), shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 def test_one_of_repeated_rows_stays(make_docs):
     rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x y z"), (2, None), (2, None), (3, "q " * 60_000)]
     got = near_dedup.near_duplicates(make_docs(rows)).collect()
