@@ -75,8 +75,8 @@ def _seeds(size: int):
         unsettled = np.add.reduceat(~repeated, here) > 0
         here, run = here[unsettled], run[unsettled]
         inside = np.repeat(here - np.concatenate([[0], np.cumsum(run)[:-1]]), run) + np.arange(run.sum())
-        packed = pa.py_buffer(windows[inside].astype(np.uint32).tobytes())
-        offsets = np.concatenate([[0], np.cumsum(run * 4)]).astype(np.int32)
+        packed = pa.py_buffer(windows[inside].tobytes())
+        offsets = np.concatenate([[0], np.cumsum(run * 8)]).astype(np.int32)
         yield _sent(anchors[chosen[here]].view(np.int64), places[text[here]], keys[text[here]], start[here], run,
                     windows=pa.Array.from_buffers(pa.binary(), len(here), [None, pa.py_buffer(offsets.tobytes()), packed]))
 
@@ -107,8 +107,7 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = batch.column(5).is_null().to_numpy(zero_copy_only=False)
         counts = np.where(settled, 0, length)
         row = np.repeat(np.arange(len(seed)), counts)
-        prints = np.frombuffer(b"".join(batch.column(5).drop_null().to_pylist()), np.uint32).astype(np.uint64)
-        windows = mix(seed[row].view(np.uint64) + mix(prints))
+        windows = np.frombuffer(b"".join(batch.column(5).drop_null().to_pylist()), np.uint64)
         n = len(carried)
         places = np.concatenate([carried_places, place[row]])
         different, first, group = np.unique(np.concatenate([carried, windows]), return_index=True, return_inverse=True)

@@ -46,3 +46,8 @@ def test_short_repeats_can_stay_and_empty_table(make_docs):
     got = repeats.remove_repeats(make_docs([(1, shared), (2, "x " + shared)]), min_words=21).collect()
     assert [r.repeats for r in got] == [[], []]
     assert repeats.remove_repeats(make_docs([])).count() == 0
+
+
+def test_windows_that_differ_in_one_word_are_no_repeats(spark):
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "concat('a b c d e f g h i j k l w', id) AS text")
+    assert repeats.remove_repeats(docs).where("size(repeats) > 0").count() == 0
