@@ -3,7 +3,8 @@
 Strong forms (a named assignment, an access key id, a long hex string) count on
 their own. An opaque string or an endpoint address is a weak candidate: it is
 reported only where its complements stand nearby: an opaque string near an
-account identifier, an endpoint near both an identifier and such a string.
+account identifier, an endpoint near both an identifier and such a string or a
+named assignment.
 Everything runs in Spark's own expressions and joins.
 """
 
@@ -87,7 +88,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     is_weak = F.col("kind").isin("key", "endpoint")
     identifiers = placed.where(F.col("kind").isin("access", "identifier"))
     keys = _near(placed.where("kind = 'key'"), identifiers, scope)
-    endpoints = _near(_near(placed.where("kind = 'endpoint'"), identifiers, scope), keys, scope)
+    endpoints = _near(_near(placed.where("kind = 'endpoint'"), identifiers, scope), keys.unionByName(placed.where("kind = 'assign'")), scope)
     reported = placed.where(~is_weak & (F.col("kind") != "identifier")).unionByName(keys).unionByName(endpoints)
     kinds = F.array(*(F.lit(p.kind) for p in STRONG + LINKED))
     reported = reported.groupBy("text_key").agg(

@@ -43,5 +43,11 @@ def test_weak_parts_are_reported_only_together(make_docs):
     assert got == {1: ["access", "key", "endpoint"], 2: [""], 3: ["access"], 4: ["access"], 5: ["key", "access"], 6: ["key"]}
 
 
+def test_endpoint_beside_a_login_and_a_password(make_docs):
+    rows = [(1, "https://host.example login=admin password=Hunter2pass"), (2, "https://host.example password=Hunter2pass")]
+    got = {r.doc_id: [x.split(":")[0] for x in r.spans.split(",")] for r in secrets.find_secrets(make_docs(rows)).collect()}
+    assert got == {1: ["endpoint", "assign"], 2: ["assign"]}
+
+
 def test_empty_table(make_docs):
     assert secrets.find_secrets(make_docs([])).count() == 0
