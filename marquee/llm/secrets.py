@@ -109,10 +109,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def _near(candidates: DataFrame, others: DataFrame, scope: int) -> DataFrame:
     """The candidates with one of `others` in their text at most `scope` code points away.
 
-    An interval join on blocks of `scope` code points. Per block only the first
-    start and the last end can decide, so each candidate meets at most three rows.
+    An interval join on blocks of `scope` code points, with each row in all blocks
+    from its start to its end. Per block only the first start and the last end can
+    decide, so a candidate meets one row for each block in its reach.
     """
-    blocks = others.withColumn("block", F.floor(F.col("start") / scope)).groupBy("text_key", "block").agg(
+    held = F.sequence(F.floor(F.col("start") / scope), F.floor(F.col("end") / scope))
+    blocks = others.withColumn("block", F.explode(held)).groupBy("text_key", "block").agg(
         F.min("start").alias("first_start"), F.max("end").alias("last_end"))
     reach = F.sequence(F.floor(F.col("start") / scope) - 1, F.floor(F.col("end") / scope) + 1)
     meets = (F.col("last_end") >= F.col("start") - scope) & (F.col("first_start") <= F.col("end") + scope)

@@ -49,5 +49,12 @@ def test_endpoint_beside_a_login_and_a_password(make_docs):
     assert got == {1: ["endpoint", "assign"], 2: ["assign"]}
 
 
+def test_parts_right_after_a_long_one(make_docs):
+    long_value, key = "aB3d" * 500, "wJalr0XUtnFEMI7K7MDENGbPxRfiCYzz"
+    rows = [(1, f"login=someone {long_value} https://host.example login=someone"), (2, f"login={long_value} {key}")]
+    got = {r.doc_id: r.spans.split(",")[-1].split(":")[0] for r in secrets.find_secrets(make_docs(rows)).collect()}
+    assert got == {1: "endpoint", 2: "key"}
+
+
 def test_empty_table(make_docs):
     assert secrets.find_secrets(make_docs([])).count() == 0
