@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.near_dedup import lower_ascii, shingle_sets
 from marquee.llm.words import Words, mix, words_of
+from marquee.sources.storage import checkpointed
 
 #: Items of one index; more are searched in as many passes over the documents.
 ITEMS_PER_INDEX = 5_000
@@ -29,8 +30,12 @@ _K1, _B = 1.2, 0.75
 class BlockIndex:
     """Weights are shares of an item's own score: a passage with all its words scores 1."""
 
-    def __init__(self, items: list[tuple], least_score: float, least_overlap: float):
-        """`items` are (id, question, answer) with lower-case texts; an answer may be empty."""
+    def __init__(self, items: list[tuple], least_score: float, least_overlap: float, whole: tuple | None = None):
+        """`items` are (id, question, answer) with lower-case texts; an answer may be empty.
+
+        If they are part of a larger set, `whole` has its number of items, their mean
+        length, and the words (sorted hashes) with the number of items that hold each.
+        """
         self.least_score, self.least_overlap = least_score, least_overlap
         items = sorted((i for i in items if (i[1] + i[2]).split()), key=lambda i: (len((i[1] + " " + i[2]).split()), str(i[0])))
         self.ids = [i[0] for i in items]
@@ -44,8 +49,11 @@ class BlockIndex:
         pair, count = np.unique(np.repeat(np.arange(len(items)), lengths) + term * max(1, len(items)), return_counts=True)
         self.item, of_term = pair % max(1, len(items)), pair // max(1, len(items))
         holders = np.bincount(of_term, minlength=len(self.terms))
-        rarity = np.log1p((len(items) - holders + 0.5) / (holders + 0.5))[of_term]
-        size = lengths[self.item] / max(1.0, lengths.mean() if len(lengths) else 1.0)
+        total, mean, held = len(items), lengths.mean() if len(lengths) else 1.0, holders
+        if whole:
+            total, mean, held = whole[0], whole[1], whole[3][np.searchsorted(whole[2], self.terms)]
+        rarity = np.log1p((total - held + 0.5) / (held + 0.5))[of_term]
+        size = lengths[self.item] / max(1.0, mean)
         weight = rarity * count * (_K1 + 1) / (count + _K1 * (1 - _B + _B * size))
         self.weight = weight / np.bincount(self.item, weight, len(items))[self.item]
         self.postings = np.concatenate([[0], np.cumsum(holders)])
@@ -123,13 +131,37 @@ class BlockIndex:
         return 0.0
 
 
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Items per word; the row without a word counts items and all their words."""
+    for batch in batches:
+        for words in words_of(batch.column(0)):
+            pairs = np.unique(np.stack([words.hashes(), words.text_of_word().astype(np.uint64)]), axis=1)
+            terms, holders = np.unique(pairs[0], return_counts=True)
+            items = np.count_nonzero(np.diff(words.bounds))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *terms.view(np.int64).tolist()], pa.int64()), pa.array([items, *holders.tolist()], pa.int64()),
+                 pa.array([len(words.starts)] + [0] * len(terms), pa.int64())], ["term", "holders", "words"])
+
+
 def _indexes(items: DataFrame, item_col: str, question_col: str, answer_col: str | None, score: float, overlap: float) -> Iterator[BlockIndex]:
     rows = items.select(F.col(item_col).alias("item_id"), lower_ascii(question_col).alias("question"),
                         (lower_ascii(answer_col) if answer_col else F.lit("")).alias("answer")).distinct()
     passes = rows.count() // ITEMS_PER_INDEX + 1
+    if passes == 1:
+        yield BlockIndex([tuple(r) for r in rows.collect()], score, overlap)
+        return
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.select(F.concat_ws(" ", "question", "answer")).mapInArrow(_word_counts, "term long, holders long, words long")
+
+    counts = checkpointed(items.sparkSession, counted(rows).groupBy("term").agg(F.sum("holders").alias("holders"), F.sum("words").alias("words")))
+    total, words = counts.where("term IS NULL").select("holders", "words").first()
     for i in range(passes):
         part = rows.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(passes)) == i)
-        yield BlockIndex([tuple(r) for r in part.collect()], score, overlap)
+        own = counts.join(counted(part).select("term"), "term", "left_semi").toArrow()
+        terms, holders = own["term"].to_numpy().view(np.uint64), own["holders"].to_numpy()
+        order = np.argsort(terms)
+        yield BlockIndex([tuple(r) for r in part.collect()], score, overlap, (total, words / max(1, total), terms[order], holders[order]))
 
 
 def find_leaks(

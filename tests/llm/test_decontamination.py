@@ -36,6 +36,18 @@ def test_planted_items_are_found_and_nothing_else(spark, make_docs, table, monke
     assert kept.columns == make_docs(rows).columns
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, make_docs, table, monkeypatch):
+    items, _, _ = table
+    frame = spark.createDataFrame([*items, (900, "", None)], "item_id long, text string, answer string")
+    parts = make_docs([(i, question[: len(question) * 4 // 5]) for i, question, _ in items])
+    scores = []
+    for at_once in (5000, 60):
+        monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", at_once)
+        got = decontamination.find_leaks(parts, frame, least_overlap=0.3).collect()
+        scores.append({(r.doc_id, r.item_id): r.score for r in got})
+    assert len(scores[0]) > 100 and scores[0] == pytest.approx(scores[1])
+
+
 def test_question_without_answer_is_no_leak(spark, make_docs, table):
     items, _, _ = table
     frame = spark.createDataFrame(items, "item_id long, text string, answer string")
