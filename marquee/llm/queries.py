@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, exact_dedup, language_id, mixing, near_dedup, repeats, secrets, sharding, token_counts, toxicity
+from marquee.llm import decontamination, exact_dedup, language_id, merkle, mixing, near_dedup, packing, repeats, secrets, sharding, token_counts, toxicity, whitening
 
 N_SHARDS = 8
 #: Documents with this toxicity or more are rejected.
@@ -90,3 +90,31 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.fit(docs.where(~_held_out(4, 2)))
     return language_id.identify(docs, model).select(
         "doc_id", F.coalesce(_held_out(4, 2), F.lit(False)).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences; the tokenizer is a JSON file, by default in TOKENIZER_DIR."""
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as definition:
+        run = packing.token_run(_table(spark, data_dir, "documents"), definition.read())
+    return packing.pieces(run).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def merkle_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof of belonging to the dataset, tried on texts of which some have lost their line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(altered, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = _table(spark, data_dir, "documents").select(*fields, text.alias("found"))
+    docs = docs.select("doc_id", "source", merkle.leaf_hash(*[F.col(f) for f in fields]).alias("leaf"),
+                       merkle.leaf_hash(*[F.col(f) for f in fields[:-1]], F.col("found")).alias("found_leaf"))
+    proofs = merkle.manifest(docs)
+    folded = merkle.fold(F.col("row.found_leaf"), F.col("steps"))
+    return proofs.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight directions in which embeddings vary most."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
