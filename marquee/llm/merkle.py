@@ -70,14 +70,16 @@ def _levels(nodes: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _with_steps(leaves: DataFrame, levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """Leaves with `steps` up to the top and their tree's `subroot`, from the steps above each root (`tree, subroot, steps`)."""
+def _with_steps(paths: DataFrame, below: list[DataFrame]) -> DataFrame:
+    """The lowest of the levels below `paths` (highest first) with each node's `steps` to the top, and its `subroot`.
+
+    `paths` has both for the nodes it starts from.
+    """
     slot = (F.col("place") % FANOUT).cast("int")
     step = F.struct(F.array_join(F.slice("around", F.lit(1), slot), "").alias("left"),
                     F.array_join(F.slice("around", slot + 2, F.lit(FANOUT)), "").alias("right"))
     steps = F.when(F.col("of") > 1, F.concat(F.array(step), F.col("above"))).otherwise(F.col("above"))
-    paths = roots.select("*", F.lit(0).cast("long").alias("place"), F.array(F.lit("")).alias("run"), F.lit(1).cast("long").alias("below"))
-    for nodes in [*reversed(levels), leaves]:
+    for nodes in below:
         parents = paths.select("tree", F.col("place").alias("up"), F.col("run").alias("around"), F.col("below").alias("of"),
                                F.col("steps").alias("above"), "subroot")
         paths = nodes.withColumn("up", F.floor(F.col("place") / FANOUT)).join(parents, ["tree", "up"]).withColumn(
@@ -98,15 +100,13 @@ def manifest(rows: DataFrame, leaf: str = "leaf", group: str = "source", order:
     """
     leaves = _leaves(rows.select(
         F.struct(*rows.columns).alias("row"), F.col(group).alias("group"), F.col(order).alias("rank"), F.col(leaf).alias("digest")))
-    lower = _levels(leaves)
-    tops = (lower[-1] if lower else leaves).select("tree", "digest")
-    groups = with_position(tops, ["tree"], "nth").select(
+    *lower, tops = [leaves, *_levels(leaves)]
+    groups = with_position(tops.select("tree", "digest"), ["tree"], "nth").select(
         F.col("tree").alias("group_tree"), "digest", (F.col("nth") - 1).alias("place"), F.lit(0).alias("tree"),
         F.lit(tops.count()).cast("long").alias("size"))
-    upper = _levels(groups)
-    root = (upper[-1] if upper else groups).select("digest").scalar()
-    top = tops.sparkSession.range(1).select(F.lit(0).alias("tree"), F.lit("").alias("subroot"), F.array().cast(
-        "array<struct<left:string,right:string>>").alias("steps"))
-    roots = checkpointed(tops.sparkSession, _with_steps(groups, upper, top).select(
-        F.col("group_tree").alias("tree"), F.col("digest").alias("subroot"), "steps"))
-    return _with_steps(leaves, lower, roots).select("row", "subroot", root.alias("root"), "steps")
+    *upper, top = [groups, *_levels(groups)]
+    no_steps = F.array().cast("array<struct<left:string,right:string>>")
+    subroots = _with_steps(top.withColumns({"steps": no_steps, "subroot": F.lit("")}), upper[::-1]).select(
+        F.col("group_tree").alias("tree"), F.col("digest").alias("subroot"), "steps")
+    found = _with_steps(tops.join(checkpointed(rows.sparkSession, subroots), "tree"), lower[::-1])
+    return found.select("row", "subroot", top.select("digest").scalar().alias("root"), "steps")
