@@ -6,8 +6,10 @@ holder under a shared anchor. From there a match is extended to both sides over
 all windows that chose the anchor; matching windows that touch or overlap join
 into maximal repeats.
 
-A task first settles repeats among its own texts and sends on only windows that
-it saw first, so a passage shared by very many documents sends few rows.
+Most anchors lie in one text only. So texts first exchange bare anchors, and only
+windows around those that several texts hold are compared. A task settles what
+its own texts share and sends on only what it saw first, so a passage shared by
+very many documents sends few rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,73 @@ def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _chosen(hashes: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Of texts laid end to end: where each window begins, its text, the place of its anchor, and all anchors by place."""
+    anchors = _runs(hashes, ANCHOR)
+    text = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.flatnonzero(text[: max(0, len(hashes) - size + 1)] == text[size - 1 :])
+    if not len(at):
+        return at, at, at, anchors
+    least = np.lib.stride_tricks.sliding_window_view(anchors, size - ANCHOR + 1).argmin(1)
+    return at, text[at], (np.arange(len(least)) + least)[at], anchors
+
+
+def _in_text(anchors: np.ndarray, text: np.ndarray) -> np.ndarray:
+    return mix(anchors + mix(text.astype(np.uint64)))
+
+
+def _anchors(size: int):
+    """Each text's anchors, once per task for anchors that other tasks may hold and once per text for those shared here.
+
+    `owner` decides where a row goes: to the anchor's owner or, as its answer is known, anywhere.
+    """
+
+    def settle(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        keys, hashes, lengths = (np.concatenate(x) for x in zip(*held, strict=True))
+        _, text, chosen, anchors = _chosen(hashes, lengths, size)
+        new = np.concatenate([[True], np.diff(chosen) != 0])[: len(chosen)]
+        text, seeds = text[new], anchors[chosen[new]].view(np.int64)
+        _, once = np.unique(_in_text(seeds.view(np.uint64), text), return_index=True)
+        text, seeds = text[once], seeds[once]
+        _, first, group, count = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
+        known = np.flatnonzero(count[group] > 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([seeds[first], keys[text[known]]])), pa.array(np.concatenate([seeds[first], seeds[known]])),
+             pa.array(np.concatenate([keys[text[first]], keys[text[known]]])),
+             pa.array(np.repeat([False, True], [len(first), len(known)]))], ["owner", "seed", "text_key", "known"])
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            for words in words_of(batch.column(1)):
+                held.append((keys[words.first : words.last], words.hashes(), np.diff(words.bounds)))
+                count += len(words.starts)
+                if count >= WORDS_AT_ONCE:
+                    yield from settle(held)
+                    held, count = [], 0
+        if held:
+            yield from settle(held)
+
+    return find
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The anchors of each text that other texts hold too, from rows sorted by seed."""
+    last = None  # the latest row, and whether its seed is shared so far
+    for batch in batches:
+        seed, key, known = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
+        if last is not None:
+            seed, key, known = np.append(last[0], seed), np.append(last[1], key), np.append(last[2], known)
+        same = np.diff(seed) == 0
+        shared = known | np.append(False, same) | np.append(same, False)
+        last = (seed[-1], key[-1], shared[-1])
+        found = np.flatnonzero(shared[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(key[found]), pa.array(seed[found])], ["text_key", "seed"])
+    if last is not None and last[2]:
+        yield pa.RecordBatch.from_arrays([pa.array([last[1]], pa.int64()), pa.array([last[0]], pa.int64())], ["text_key", "seed"])
+
+
 def _sent(*columns: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
     types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.RecordBatch.from_arrays(
@@ -43,20 +112,17 @@ def _sent(*columns: np.ndarray, windows: pa.Array) -> pa.RecordBatch:
 
 
 def _seeds(size: int):
-    """Rows of two kinds: anchors with the hashes of their windows, and (without `windows`) repeats found here."""
+    """Rows of two kinds: shared anchors with the hashes of their windows, and (without `windows`) repeats found here."""
 
     def settle(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        places, keys, hashes, lengths = (np.concatenate(x) for x in zip(*held, strict=True))
-        if len(hashes) < size:
-            return
-        windows, anchors = _runs(hashes, size), _runs(hashes, ANCHOR)
-        text = np.repeat(np.arange(len(lengths)), lengths)
-        begin = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-        at = np.flatnonzero(text[: len(windows)] == text[size - 1 :])
+        places, keys, hashes, lengths, seeds, counts = (np.concatenate(x) for x in zip(*held, strict=True))
+        at, text, chosen, anchors = _chosen(hashes, lengths, size)
+        wanted = _in_text(seeds.view(np.uint64), np.repeat(np.arange(len(counts)), counts))
+        compared = np.isin(_in_text(anchors[chosen], text), wanted)
+        at, text, chosen = at[compared], text[compared], chosen[compared]
         if not len(at):
             return
-        chosen = (np.arange(len(windows)) + np.lib.stride_tricks.sliding_window_view(anchors, size - ANCHOR + 1).argmin(1))[at]
-        text, start, windows = text[at], at - begin[text[at]], windows[at]
+        start, windows = at - (np.cumsum(lengths) - lengths)[text], _runs(hashes, size)[at]
         by_place = np.argsort(places[text], kind="stable")
         _, first, group = np.unique(windows[by_place], return_index=True, return_inverse=True)
         back = np.empty(len(at), np.int64)
@@ -85,7 +151,9 @@ def _seeds(size: int):
         for batch in batches:
             places, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for words in words_of(batch.column(2)):
-                held.append((places[words.first : words.last], keys[words.first : words.last], words.hashes(), np.diff(words.bounds)))
+                seeds = batch.column(3).slice(words.first, words.last - words.first)
+                held.append((places[words.first : words.last], keys[words.first : words.last], words.hashes(), np.diff(words.bounds),
+                             seeds.flatten().to_numpy(zero_copy_only=False), seeds.value_lengths().to_numpy(zero_copy_only=False)))
                 count += len(words.starts)
                 if count >= WORDS_AT_ONCE:
                     yield from settle(held)
@@ -173,8 +241,11 @@ def remove_repeats(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
-    seeds = texts.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"), "text_key", "text").mapInArrow(
-        _seeds(window), _SENT)
+    anchors = texts.select("text_key", "text").mapInArrow(_anchors(window), "owner long, seed long, text_key long, known boolean")
+    shared = anchors.repartition("owner").sortWithinPartitions("seed").mapInArrow(_shared, "text_key long, seed long")
+    compared = texts.join(shared.groupBy("text_key").agg(F.collect_list("seed").alias("seeds")), "text_key")
+    seeds = compared.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("place"), "text_key", "text", "seeds").mapInArrow(_seeds(window), _SENT)
     runs = seeds.repartition("seed").sortWithinPartitions("seed", "place").mapInArrow(
         _extend, "text_key long, start int, length int")
     runs = runs.groupBy("text_key").agg(F.collect_set(F.struct("start", "length")).alias("runs"))
