@@ -63,7 +63,7 @@ def load_new_movies(
     """
     load_id = load_id or uuid.uuid4().hex
     table = movie_table.as_table(table)
-    if path_exists(spark, movie_table.load_path(table.path, load_id)):
+    if path_exists(spark, movie_table.load_path(spark, table.path, load_id)):
         committed = False
     else:
         stored = table.read(spark)

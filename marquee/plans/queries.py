@@ -21,6 +21,7 @@ from marquee.operators import quality as Q
 from marquee.operators import stats as S
 from marquee.plans import etl
 from marquee.plans import reports as R
+from marquee.plans import upkeep
 from marquee.schema import (
     LINE_COLUMN_NAMES,
     MOVIE_COLUMN_NAMES,
@@ -141,6 +142,27 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.table.select(*STORED_COLUMN_NAMES)
 
 
+def update_stored_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after stored movies got their latest known values and unseen ones were appended."""
+    done = upkeep.update_table(
+        spark, tables.feed_rows(spark, data_dir), tables.feed_files(spark, data_dir), _seeded_table(spark, data_dir, "update-movies"))
+    return done.table.read(spark)
+
+
+def rebuild_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after a reset and a load of every landed file."""
+    done = upkeep.rebuild_table(
+        spark, tables.feed_rows(spark, data_dir), tables.feed_files(spark, data_dir), _seeded_table(spark, data_dir, "rebuild-movies"),
+        rejected_path=new_workspace(spark, "rebuild-rejected-files"))
+    return done.table.read(spark)
+
+
+def repair_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table with keys in one style and each movie once."""
+    done = upkeep.repair_table(spark, _seeded_table(spark, data_dir, "repair-movies"), new_workspace(spark, "removed-movies"))
+    return done.table.read(spark)
+
+
 def run_etl_until_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = new_workspace(spark, "transform-cleaned-csv")
     result = etl.run_etl(

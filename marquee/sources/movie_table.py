@@ -7,6 +7,12 @@ catalog costs no copy. A load is written to a hidden staging folder and publishe
 folder rename, so readers see either all of a load or none of it, and a load
 id committed once is never written again. Parquet enforces no uniqueness;
 the loader owns it (see :mod:`marquee.operators.load`).
+
+Jobs that rewrite rows replace the table as a whole: the new contents are
+prepared in a hidden folder and published as ``<table>/version-<n>`` by one
+rename. Until then readers see the old contents; afterwards the newest version is
+the table, later loads go into it, and the base no longer counts. Older versions
+stay on disk. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -41,15 +47,36 @@ def conform(df: DataFrame, lineage: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *lineage)
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the table's loads: its newest version, or ``path`` itself before any."""
+    versions = [d for d in list_dirs(spark, path) if d.startswith("version-")]
+    return os.path.join(path, versions[-1]) if versions else path
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Every committed row of the stored table (staging folders are hidden)."""
     return (
         spark.read.schema(STORED_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .parquet(path)
+        .parquet(current_folder(spark, path))
     )
 
 
+def new_version(spark: SparkSession, path: str) -> str:
+    """A hidden, empty folder in which the table's next contents are prepared."""
+    staging = staging_path(path, "version")
+    make_dirs(spark, staging)
+    return staging
+
+
+def publish_version(spark: SparkSession, path: str, staging: str, replaced: str) -> None:
+    """Make prepared contents the table, in place of the ``replaced`` folder they were made from."""
+    number = int(replaced.rsplit("version-", 1)[1]) + 1 if replaced != path else 1
+    if current_folder(spark, path) != replaced or not commit_folder(
+            spark, staging, os.path.join(path, f"version-{number:09d}")):
+        raise RuntimeError(f"{path} was replaced by another job in the meantime")
+
+
 @dataclass(frozen=True)
 class MovieTable:
     """A stored movie table: committed loads under ``path``, after an optional ``base``."""
@@ -59,7 +86,7 @@ class MovieTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         loads = read_table(spark, self.path)
-        if self.base is None:
+        if self.base is None or current_folder(spark, self.path) != self.path:
             return loads
         base = spark.read.schema(STORED_SCHEMA).parquet(self.base).select(*STORED_COLUMN_NAMES)
         return base.unionByName(loads)
@@ -78,16 +105,16 @@ def open_table(spark: SparkSession, path: str, base: str | None = None) -> Movie
 def create_table(spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
     """Create the table folder, optionally seeded with existing rows."""
     make_dirs(spark, path)
-    if initial is not None and not path_exists(spark, os.path.join(path, "load-initial")):
+    if initial is not None and not path_exists(spark, load_path(spark, path, "initial")):
         append_load(spark, path, conform(initial), "initial")
 
 
 def committed_loads(spark: SparkSession, path: str) -> list[str]:
-    return [d for d in list_dirs(spark, path) if d.startswith("load-")]
+    return [d for d in list_dirs(spark, current_folder(spark, path)) if d.startswith("load-")]
 
 
-def load_path(path: str, load_id: str) -> str:
-    return os.path.join(path, f"load-{load_id}")
+def load_path(spark: SparkSession, path: str, load_id: str) -> str:
+    return os.path.join(current_folder(spark, path), f"load-{load_id}")
 
 
 def append_load(
@@ -103,7 +130,7 @@ def append_load(
     the load's files next to the 30 table columns; table readers, which read
     with the table schema, do not see them.
     """
-    final = load_path(path, load_id)
+    final = load_path(spark, path, load_id)
     if path_exists(spark, final):
         return False
     staging = staging_path(path, load_id)
@@ -115,7 +142,7 @@ def read_load(spark: SparkSession, path: str, load_id: str, lineage_schema: str
     """One committed load; with ``lineage_schema`` (DDL) its lineage columns too."""
     reader = spark.read
     if lineage_schema is None:
-        return reader.schema(STORED_SCHEMA).parquet(load_path(path, load_id)).select(
+        return reader.schema(STORED_SCHEMA).parquet(load_path(spark, path, load_id)).select(
             *STORED_COLUMN_NAMES
         )
-    return reader.schema(lineage_schema).parquet(load_path(path, load_id))
+    return reader.schema(lineage_schema).parquet(load_path(spark, path, load_id))

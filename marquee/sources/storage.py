@@ -92,6 +92,12 @@ def commit_folder(spark: SparkSession, staging: str, final: str) -> bool:
     return True
 
 
+def discard_folder(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder that this run made and will not publish."""
+    fs, hpath = _fs_path(spark, staging)
+    fs.delete(hpath, True)
+
+
 def staging_path(parent: str, label: str) -> str:
     """A hidden staging folder inside ``parent``."""
     return os.path.join(parent, f"_staging-{label}-{uuid.uuid4().hex[:12]}")
