@@ -39,6 +39,21 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--state", required=True, help="folder for the stream checkpoint and file log")
     ingest.add_argument("--max-files-per-trigger", type=int)
 
+    for name, does in [("update", "give stored movies their latest known values and append unseen ones"),
+                       ("rebuild", "start the stored table anew from all landed lines"),
+                       ("repair", "write all keys in one style and keep each movie once")]:
+        job = sub.add_parser(name, help=does)
+        job.add_argument("--table", required=True)
+        job.add_argument("--base", help="existing stored movie table read before the loads (Parquet)")
+        if name == "repair":
+            job.add_argument("--removed", required=True, help="folder for the rows taken out")
+        else:
+            job.add_argument("--data", required=True, help="folder with feed_files.parquet and feed_rows.parquet")
+
+    profile = sub.add_parser("profile-csv", help="profile headered CSV files, whatever their columns")
+    profile.add_argument("--csv", required=True)
+    profile.add_argument("--out", required=True)
+
     report = sub.add_parser("report", help="write the profiling, exploration or SQL report as JSON lines")
     report.add_argument("kind", choices=["profile", "exploration", "sql"])
     report.add_argument("--data", required=True)
@@ -76,6 +91,20 @@ def main(argv: list[str] | None = None) -> int:
             os.path.join(args.state, "file-log"), os.path.join(args.state, "checkpoint"),
             max_files_per_trigger=args.max_files_per_trigger,
         )
+    elif args.command in ("update", "rebuild", "repair"):
+        from marquee.plans import upkeep
+
+        table = movie_table.open_table(spark, args.table, args.base)
+        if args.command == "repair":
+            done = upkeep.repair_table(spark, table, args.removed)
+        else:
+            job = upkeep.update_table if args.command == "update" else upkeep.rebuild_table
+            done = job(spark, tables.feed_rows(spark, args.data), tables.feed_files(spark, args.data), table)
+        print("; ".join(f"{what}: {n}" for what, n in done.counts.items()) or "nothing to change")
+    elif args.command == "profile-csv":
+        from marquee.plans import reports
+
+        reports.profile_csv(spark, args.csv, args.out).show(1000, truncate=False)
     elif args.command == "report":
         from marquee.operators import clean as C
         from marquee.plans import reports

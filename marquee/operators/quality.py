@@ -7,12 +7,45 @@ case or surrounding white space.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.keys import utc_date, utc_month
 from marquee.functions.text import strip_unicode
 from marquee.operators.load import source_order
+from marquee.schema import NUMERIC_COLUMNS
+
+
+class Range(NamedTuple):
+    """Plausible values of a column, bounds included unless ``above`` shuts out the lower one."""
+
+    low: float = 0.0
+    high: float = float("inf")
+    above: bool = False
+
+
+#: Plausible ranges of the stored table's numeric columns.
+PLAUSIBLE: dict[str, Range] = {
+    **{c: Range() for c in NUMERIC_COLUMNS},
+    "duration": Range(above=True), "imdb_score": Range(0.0, 10.0), "aspect_ratio": Range(1.0, 4.0),
+}
+
+
+def implausible_values(stored: DataFrame, ranges: Mapping[str, Range] = PLAUSIBLE) -> DataFrame:
+    """Values outside their column's range: column_name, value and n, the rows holding it.
+
+    NULL and NaN are missing, not implausible. All columns are judged in one scan,
+    and only values outside their range go on to be counted.
+    """
+    outside = []
+    for name, r in ranges.items():
+        value = F.col(name).cast("double")
+        low = value <= r.low if r.above else value < r.low
+        outside.append(F.when(~F.isnan(value) & (low | (value > r.high)), F.struct(F.lit(name).alias("column_name"), value.alias("value"))))
+    return stored.select(F.inline(F.array_compact(F.array(*outside)))).groupBy("column_name", "value").agg(F.count("*").alias("n"))
 
 
 def late_files(files: DataFrame, rows: DataFrame, min_lag_days: int = 2) -> DataFrame:

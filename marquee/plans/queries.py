@@ -19,6 +19,7 @@ from marquee.operators import lookups as LK
 from marquee.operators import profile as P
 from marquee.operators import quality as Q
 from marquee.operators import stats as S
+from marquee.operators import untyped as U
 from marquee.plans import etl
 from marquee.plans import reports as R
 from marquee.plans import upkeep
@@ -187,6 +188,11 @@ def daily_refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.daily_counts(lines, files, lineage)
 
 
+def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each landed file's own fields give to each column of its header."""
+    return U.feed_schemas(tables.feed_rows(spark, data_dir), tables.feed_files(spark, data_dir))
+
+
 def late_files(spark: SparkSession, data_dir: str, min_lag_days: int = 2) -> DataFrame:
     return Q.late_files(tables.feed_files(spark, data_dir), tables.feed_rows(spark, data_dir), min_lag_days)
 
@@ -201,6 +207,11 @@ def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catalog(spark, data_dir).select(*STORED_COLUMN_NAMES)
 
 
+def catalog_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored numeric values outside their column's plausible range, counted."""
+    return Q.implausible_values(_catalog(spark, data_dir))
+
+
 def titles_and_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.titles_and_years(_catalog(spark, data_dir))
 

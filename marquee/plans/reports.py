@@ -14,13 +14,15 @@ import time
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import analytics as A
 from marquee.operators import profile as P
 from marquee.operators import stats as S
+from marquee.operators.untyped import profile_text_columns
 from marquee.schema import MOVIE_COLUMN_NAMES, NUMERIC_COLUMNS, STORED_COLUMN_NAMES, TEXT_COLUMNS
+from marquee.sources.csv_files import read_any_csv
 from marquee.sources.exports import write_json_rows
 from marquee.sources.storage import commit_folder, make_dirs, staging_path
 
@@ -96,6 +98,12 @@ def profile_sections(df: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def profile_csv(spark: SparkSession, csv_path: str, report_path: str) -> DataFrame:
+    """Profile headered CSV files of any columns and write the report as Parquet; a missing path is an error."""
+    profile_text_columns(read_any_csv(spark, csv_path)).write.parquet(report_path)
+    return spark.read.parquet(report_path)
+
+
 def write_report(spark, sections: Mapping[str, DataFrame], root: str) -> str:
     """Write every section as JSON lines under one new version folder of ``root``.
 
