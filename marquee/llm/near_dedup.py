@@ -15,11 +15,14 @@ pairs are never listed.
 That joins most near copies. An exact pass finds the links still missing between
 the components so far. With shingles in one order, rarest first, two sets that are
 alike enough share one of their early shingles, so only such pairs are confirmed.
+Where very many texts hold a shingle, as in a template, alike sets must share a
+second early one too, and pairs of shingles are looked up instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +40,11 @@ BANDS, ROWS = 8, 2
 #: Nodes compared within a task before the drawn ones go on.
 NODES_AT_ONCE = 20_000
 _SEEDS = np.random.default_rng(11).integers(0, 2**64, 2 * BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
-_SET_BITS = np.uint64(2**40 - 1)
+_SET_BITS = np.uint64(2**48 - 1)
 #: Counters for how common shingles are; a shared counter costs time, never a link.
 COUNTERS = 2**20
+#: Early shingles looked up together at most, and how many lookups are worth one pair that they spare.
+TOGETHER, WORTH = 3, 4
 
 
 def lower_ascii(column: str):
@@ -183,7 +188,7 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _early_shingles(percent: int, common):
-    """Per node, the first shingles, rarest first, of which any set at least as large and alike enough has one early too."""
+    """Per node, the first shingles, rarest first, of which any set that is alike enough has TOGETHER early too."""
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +197,7 @@ def _early_shingles(percent: int, common):
                 shingles = decode(members)
                 order = np.lexsort((shingles, common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
                 sizes.append(len(shingles))
-                firsts.append(shingles[order[: len(shingles) * (100 - percent) // 100 + 1]].view(np.int64))
+                firsts.append(shingles[order[: len(shingles) * (100 - percent) // 100 + TOGETHER]].view(np.int64))
             bounds = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
             flat = pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))
             yield pa.RecordBatch.from_arrays(
@@ -204,8 +209,8 @@ def _early_shingles(percent: int, common):
 def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
     """All pairs of nodes in different classes that could be alike enough: `a, b, a_class, b_class`.
 
-    `left` counts a set's shingles from the shared one on. If that is the first
-    one shared, no more than the lesser `left` can be shared.
+    A `key` stands for one or more early shingles of a set. `most` is what two sets
+    can share if these are the first they share: them and all that follows.
     """
     spark = members.sparkSession
     counted = members.select("members").mapInArrow(_repeated_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
@@ -214,21 +219,44 @@ def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
     early = members.select("node", "members").mapInArrow(
         _early_shingles(percent, spark.sparkContext.broadcast(common)), "node long, size long, early array<long>")
     early = checkpointed(spark, classed(early.withColumn("class", F.col("node")), "class"))
-    held = early.select("node", "class", "size", F.posexplode("early").alias("place", "shingle")).withColumn("left", F.col("size") - F.col("place")).drop("place")
 
-    # Most early shingles are held by one class only. In the others the largest class is not paired with itself.
-    classes = held.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.count("*").alias("classes"), F.max(F.struct("n", "class"))["class"].alias("largest")).where("classes > 1").drop("classes")
-    held = checkpointed(spark, held.join(classes, "shingle").withColumn("in_largest", F.col("class") == F.col("largest")).drop("largest"))
-    smaller = held.where(F.col("left") * (100 + percent) >= F.col("size") * (2 * percent)).withColumn(
+    def keyed(sets: DataFrame, before: int, *key: str) -> DataFrame:
+        """Keys that add one more shingle to the `before` shingles of a key so far."""
+        found = sets.select("node", "class", "size", *key, F.posexplode("early").alias("place", "shingle")).withColumn(
+            "most", F.col("size") - F.col("place") + before).where(F.col("most") * 100 >= F.col("size") * percent)
+        if key:
+            found = found.where(F.col("place") > F.col("last"))
+        return found.select("node", "class", "size", "most", F.col("place").alias("last"), F.xxhash64(*key[:1], "shingle").alias("key"))
+
+    held, pairs = keyed(early, 0), []
+    for together in range(1, TOGETHER + 1):
+        # Most keys are held by one class only. In the others the largest class is not paired with itself.
+        later = F.col("size") * (100 - percent) / 100 + together - F.col("last")
+        classes = held.groupBy("key", "class").agg(F.count("*").alias("n"), F.sum(later).alias("later")).groupBy("key").agg(
+            F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.sum("later").alias("later"))
+        spared = WORTH * (F.col("n") * F.col("n") - F.col("largest.n") * F.col("largest.n"))
+        held = checkpointed(spark, held.join(classes.where("classes > 1").select(
+            "key", F.col("largest.class").alias("largest"), (F.lit(together < TOGETHER) & (spared > F.col("later"))).alias("crowded")), "key"))
+        pairs.append(_pairs(held.where("NOT crowded"), percent))
+        crowded = held.where("crowded")
+        if crowded.isEmpty():
+            break
+        held = keyed(early.select("node", "early").join(crowded, "node"), together, "key", "last")
+    return reduce(DataFrame.unionByName, pairs).distinct()
+
+
+def _pairs(held: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes of different classes that hold a key and could share enough."""
+    held = held.withColumn("in_largest", F.col("class") == F.col("largest"))
+    smaller = held.where(F.col("most") * (100 + percent) >= F.col("size") * (2 * percent)).withColumn(
         "meets", F.explode(F.when(F.col("in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
     x, y = smaller.alias("x"), held.withColumn("meets", F.col("in_largest")).alias("y")
     possible = (
-        (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.meets") == F.col("y.meets")) & (F.col("x.class") != F.col("y.class"))
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.meets") == F.col("y.meets")) & (F.col("x.class") != F.col("y.class"))
         & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
-        & (F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent))
+        & (F.least("x.most", "y.most") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent))
     return x.join(y, possible).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.class").alias("a_class"), F.col("y.class").alias("b_class")).distinct()
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.class").alias("a_class"), F.col("y.class").alias("b_class"))
 
 
 def near_duplicates(
@@ -307,9 +335,9 @@ def near_duplicates(
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input rows, all columns kept, that stay when each group of near copies
-    keeps its row with the smallest id. Rows equal in id and text stay once."""
-    keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
-    named = keyed.select(F.struct(F.col(id_col).alias("id"), F.col("__key").alias("key")).alias("__id"), F.col(text_col).alias("text"))
-    found = near_duplicates(named, shingle_words, percent, "__id")
-    stay = found.where("kept").select(F.col("doc_id.key").alias("__key")).distinct()
-    return keyed.join(stay, "__key", "left_semi").dropDuplicates(["__key"]).select(docs.columns)
+    keeps its row with the smallest id, a null one counting as larger than any other.
+    Rows equal in id and text stay once; texts without words are all kept."""
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    named = keyed.select(F.struct(F.col("id").isNull().alias("unnamed"), "id", "key").alias("doc_id"), "text")
+    stay = near_duplicates(named, shingle_words, percent).where("kept").select(F.col("doc_id.key").alias("key")).distinct()
+    return keyed.join(stay, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -79,3 +79,27 @@ def test_components_of_long_paths(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 50), (-7, 100), (60, 60)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, 100: -7, 50: -7, -7: -7}
+
+
+def test_few_pairs_are_confirmed_among_texts_with_one_template(make_docs, monkeypatch):
+    """Four times the documents may not bring much more than four times the pairs, and no link is lost."""
+    listed, all_pairs = [], near_dedup._pairs_apart
+    monkeypatch.setattr(near_dedup, "_pairs_apart", lambda *args: listed.append(all_pairs(*args)) or listed[-1])
+    rng = np.random.default_rng(8)
+    template, drawn = [f"t{i}" for i in range(150)], [f"d{i}" for i in range(40)]
+    rows = [(i, " ".join([*template, *rng.choice(drawn, 24)])) for i in range(1000)]
+    for n in (250, 1000):
+        sets = {i: shingles(t, 2) for i, t in rows[:n]}
+        linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+        got = near_dedup.near_duplicates(make_docs(rows[:n]), shingle_words=2).collect()
+        assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, linked)
+    few, many = (pairs.count() for pairs in listed)
+    print(few, many)
+    assert many < 6 * few
+
+
+def test_null_ids_come_last_and_clashing_columns_stay(make_docs):
+    docs = make_docs([(None, "a b c"), (7, "A b c"), (None, "d")]).withColumnsRenamed({"score": "key", "size": "row"})
+    got = near_dedup.keep_one_of_each(docs)
+    assert got.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text, r.key) for r in got.collect()) == [(0, "d", "x"), (7, "A b c", "x")]
