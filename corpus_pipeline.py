@@ -1,7 +1,8 @@
 """Turn raw documents into shards of a training corpus, stage by stage.
 
-Each stage takes (spark, docs, data_dir) and returns what it keeps, with the
-columns of `docs`; the last one returns the plan of shards.
+Each stage takes (spark, docs, data_dir) and returns the rows it keeps, with the
+columns of `docs`; the last one adds each row's shard. Ids may be null or repeat;
+a row with a null or empty text passes the filters but is never taken by the mix.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from marquee.sources.storage import new_workspace
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject toxic documents."""
-    scored = toxicity.tag_documents(docs, queries.toxic_tagger(spark, docs, data_dir))
-    return scored.where(F.col("toxicity") < queries.TOXIC_AT).select(docs.columns)
+    tagger = queries.toxic_tagger(spark, docs, data_dir)
+    names = [f"column{i}" for i in range(len(docs.columns))]  # so that the score replaces no column
+    scored = toxicity.tag_documents(docs.toDF(*names), tagger, text_col=names[docs.columns.index("text")])
+    return scored.where(F.col("toxicity") < queries.TOXIC_AT).select(names).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +39,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deal documents into shards of near-equal bytes, equal texts together."""
-    return sharding.shard_documents(docs, queries.N_SHARDS)
+    return sharding.deal_documents(docs, queries.N_SHARDS)
 
 
 STAGES = [
@@ -49,10 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to `documents`; each one's result is written and read again for the next."""
+    """The training corpus: `documents` after all stages, in one folder per shard.
+
+    Each stage's result is written and read again for the next.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     folder = new_workspace(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
+        kept = stage(spark, docs, data_dir)
+        kept.write.partitionBy([c for c in kept.columns if c not in docs.columns]).parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

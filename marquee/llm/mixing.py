@@ -119,8 +119,12 @@ def _budget_cut(copies: DataFrame, budget: int, n_rows: int) -> float:
 
 
 def repeat_by_mix(docs: DataFrame, seed: int = 17, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The input rows, all columns kept, each as often as the mix takes it."""
+    """The input rows, all columns kept, each as often as the mix takes it.
+
+    Null and empty texts are never taken. Rows equal in id and text are taken
+    equally often.
+    """
     mixed = mix_sources(docs, seed=seed, id_col=id_col, text_col=text_col, **options)
-    copies = mixed.where("copies > 0").groupBy(F.col("place").alias("__place")).agg(F.max("copies").alias("__copies"))
-    placed = docs.join(copies, shuffle_key(id_col, text_col, seed) == F.col("__place"))
-    return placed.withColumn("__turn", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    copies = mixed.where("copies > 0").groupBy("place").agg(F.max("copies").alias("copies"))
+    placed = docs.select(F.struct(*docs.columns).alias("row"), shuffle_key(id_col, text_col, seed).alias("place")).join(copies, "place")
+    return placed.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -9,8 +9,9 @@ whatever the corpus size.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.sources.storage import checkpointed
@@ -32,52 +33,55 @@ def longest_first(sizes: list[int], n_shards: int) -> list[int]:
     return shards
 
 
-def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: `doc_id, size, text_crc32, shard, slot`.
+GROUP = ["digest", "text_crc32", "size"]
+
+
+def _group(text_col: str) -> list[Column]:
+    """What equal texts have in common: hash, checksum, and size (UTF-8 bytes plus 1)."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return [F.xxhash64(text).alias("digest"), F.crc32(text.cast("binary")).alias("text_crc32"), (F.octet_length(text) + 1).cast("long").alias("size")]
 
-    `size` is the text's UTF-8 bytes plus 1 and `slot` counts from 0 in each
-    shard without gaps. A null text counts as empty; all empty texts form one
-    group. Rows with null or repeated ids each keep their own row and slot.
-    An empty table gives an empty result. Other columns are ignored.
+
+def _schedule(rows: DataFrame, n_shards: int, total: int) -> Callable[[DataFrame], DataFrame]:
+    """How to add `shard` to rows with the GROUP columns, scheduled over all of `rows`.
 
     A group with more than 1/ITEMS_PER_SHARD of a shard's fair share is an item
     of its own; the rest are bundled by hash. Both lists have at most about
     ITEMS_PER_SHARD * n_shards entries, which bounds what is broadcast.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = checkpointed(spark, docs.select(
-        F.col(id_col).alias("doc_id"),
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.xxhash64(text).alias("digest"),
-    ))
     n_items = ITEMS_PER_SHARD * n_shards
-    group = ["digest", "text_crc32", "size"]
-    total = rows.agg(F.sum("size"), F.count("*")).first()
-    floor = max(1, (total[0] or 0) // n_items)
-    groups = rows.groupBy(*group).agg(F.sum("size").alias("bytes"))
-    heavy = F.col("bytes") > floor
+    heavy = F.col("bytes") > max(1, total // n_items)
     items = (
-        groups.groupBy(
-            *(F.when(heavy, F.col(c)).alias(c) for c in group),
+        rows.groupBy(*GROUP).agg(F.sum("size").alias("bytes")).groupBy(
+            *(F.when(heavy, F.col(c)).alias(c) for c in GROUP),
             F.when(~heavy, F.pmod("digest", F.lit(n_items))).alias("bundle"),
-        ).agg(F.sum("bytes").alias("bytes")).orderBy("bundle", *group).collect()
+        ).agg(F.sum("bytes").alias("bytes")).orderBy("bundle", *GROUP).collect()
     )
     shards = longest_first([i.bytes for i in items], n_shards)
     schema = "digest long, text_crc32 long, size long, bundle long, own_shard int"
-    plan = spark.createDataFrame(
+    plan = rows.sparkSession.createDataFrame(
         [(i.digest, i.text_crc32, i["size"], i.bundle, s) for i, s in zip(items, shards, strict=True)], schema)
     alone = plan.where("bundle IS NULL").drop("bundle")
     bundled = plan.where("bundle IS NOT NULL").select("bundle", F.col("own_shard").alias("bundle_shard"))
-    dealt = (
-        rows.join(F.broadcast(alone), group, "left")
+    return lambda found: (
+        found.join(F.broadcast(alone), GROUP, "left")
         .withColumn("bundle", F.pmod("digest", F.lit(n_items)))
         .join(F.broadcast(bundled), "bundle", "left")
-        .withColumn("shard", F.coalesce("own_shard", "bundle_shard"))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(total[1] // ROWS_PER_BLOCK + 1)))
-        .select("doc_id", "size", "text_crc32", "shard", "block")
-    )
+        .withColumn("shard", F.coalesce("own_shard", "bundle_shard")).drop("bundle", "own_shard", "bundle_shard"))
+
+
+def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: `doc_id, size, text_crc32, shard, slot`.
+
+    `size` is the text's UTF-8 bytes plus 1 and `slot` counts from 0 in each
+    shard without gaps. A null text counts as empty; all empty texts form one
+    group. Rows with null or repeated ids each keep their own row and slot.
+    An empty table gives an empty result. Other columns are ignored.
+    """
+    rows = checkpointed(docs.sparkSession, docs.select(F.col(id_col).alias("doc_id"), *_group(text_col)))
+    total = rows.agg(F.sum("size"), F.count("*")).first()
+    dealt = _schedule(rows, n_shards, total[0] or 0)(rows).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(total[1] // ROWS_PER_BLOCK + 1)))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy("shard", "block").count().select(
         "shard", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
@@ -85,3 +89,16 @@ def shard_documents(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text
     return dealt.join(offsets, ["shard", "block"]).select(
         "doc_id", "size", "text_crc32", "shard",
         (F.col("offset") + F.row_number().over(within) - 1).cast("long").alias("slot"))
+
+
+def deal_documents(docs: DataFrame, n_shards: int, text_col: str = "text") -> DataFrame:
+    """The input rows, all columns kept, with their `shard` (which replaces a column of that name).
+
+    Null and empty texts form one group. Texts aren't shuffled: the schedule goes
+    to them. Writing the result with `partitionBy("shard")` gives the shards.
+    """
+    group = docs.select(*_group(text_col))
+    total = group.agg(F.sum("size")).first()[0] or 0
+    kept = [c for c in docs.columns if c != "shard"]
+    rows = docs.select(F.struct(*kept).alias("row"), *_group(text_col))
+    return _schedule(group, n_shards, total)(rows).select("row.*", "shard")
