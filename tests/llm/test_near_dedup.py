@@ -94,7 +94,6 @@ def test_few_pairs_are_confirmed_among_texts_with_one_template(make_docs, monkey
         got = near_dedup.near_duplicates(make_docs(rows[:n]), shingle_words=2).collect()
         assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, linked)
     few, many = (pairs.count() for pairs in listed)
-    print(few, many)
     assert many < 6 * few
 
 
