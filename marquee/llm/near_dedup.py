@@ -44,7 +44,7 @@ _SET_BITS = np.uint64(2**48 - 1)
 #: Counters for how common shingles are; a shared counter costs time, never a link.
 COUNTERS = 2**20
 #: Early shingles looked up together at most, and how many lookups are worth one pair that they spare.
-TOGETHER, WORTH = 2, 4
+TOGETHER, WORTH = 2, 1
 
 
 def lower_ascii(column: str):

@@ -83,6 +83,7 @@ def test_components_of_long_paths(spark):
 
 def test_few_pairs_are_confirmed_among_texts_with_one_template(make_docs, monkeypatch):
     """Four times the documents may not bring much more than four times the pairs, and no link is lost."""
+    monkeypatch.setattr(near_dedup, "WORTH", 4)  # so that a thousand texts are enough to crowd a shingle
     listed, all_pairs = [], near_dedup._pairs_apart
     monkeypatch.setattr(near_dedup, "_pairs_apart", lambda *args: listed.append(all_pairs(*args)) or listed[-1])
     rng = np.random.default_rng(8)
