@@ -16,7 +16,7 @@ That joins most near copies. An exact pass finds the links still missing between
 the components so far. With shingles in one order, rarest first, two sets that are
 alike enough share one of their early shingles, so only such pairs are confirmed.
 Where very many texts hold a shingle, as in a template, alike sets must share a
-second early one too, and pairs of shingles are looked up instead.
+second early one too, and on request (`together`) pairs of shingles are looked up.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ _SEEDS = np.random.default_rng(11).integers(0, 2**64, 2 * BANDS * ROWS, dtype=np
 _SET_BITS = np.uint64(2**48 - 1)
 #: Counters for how common shingles are; a shared counter costs time, never a link.
 COUNTERS = 2**20
-#: Early shingles looked up together at most, and how many lookups are worth one pair that they spare.
-TOGETHER, WORTH = 2, 1
+#: How many lookups are worth one pair of texts that they spare.
+WORTH = 4
 
 
 def lower_ascii(column: str):
@@ -187,8 +187,8 @@ def _repeated_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(counters), pa.array(sums[counters].astype(np.int64))], ["counter", "n"])
 
 
-def _early_shingles(percent: int, common):
-    """Per node, the first shingles, rarest first, of which any set that is alike enough has TOGETHER early too."""
+def _early_shingles(percent: int, common, together: int):
+    """Per node, the first shingles, rarest first, of which any set that is alike enough has `together` early too."""
 
     def early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +197,7 @@ def _early_shingles(percent: int, common):
                 shingles = decode(members)
                 order = np.lexsort((shingles, common.value[(shingles % np.uint64(COUNTERS)).astype(np.int64)]))
                 sizes.append(len(shingles))
-                firsts.append(shingles[order[: len(shingles) * (100 - percent) // 100 + TOGETHER]].view(np.int64))
+                firsts.append(shingles[order[: len(shingles) * (100 - percent) // 100 + together]].view(np.int64))
             bounds = pa.array(np.cumsum([0, *map(len, firsts)]), pa.int32())
             flat = pa.array(np.concatenate([np.zeros(0, np.int64), *firsts]))
             yield pa.RecordBatch.from_arrays(
@@ -206,7 +206,7 @@ def _early_shingles(percent: int, common):
     return early
 
 
-def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
+def _pairs_apart(members: DataFrame, classed, percent: int, most_together: int) -> DataFrame:
     """All pairs of nodes in different classes that could be alike enough: `a, b, a_class, b_class`.
 
     A `key` stands for one or more early shingles of a set. `most` is what two sets
@@ -217,7 +217,7 @@ def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
     common = np.zeros(COUNTERS, np.int64)
     common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     early = members.select("node", "members").mapInArrow(
-        _early_shingles(percent, spark.sparkContext.broadcast(common)), "node long, size long, early array<long>")
+        _early_shingles(percent, spark.sparkContext.broadcast(common), most_together), "node long, size long, early array<long>")
     early = checkpointed(spark, classed(early.withColumn("class", F.col("node")), "class"))
 
     def keyed(sets: DataFrame, before: int, *key: str) -> DataFrame:
@@ -229,17 +229,17 @@ def _pairs_apart(members: DataFrame, classed, percent: int) -> DataFrame:
         return found.select("node", "class", "size", "most", F.col("place").alias("last"), F.xxhash64(*key[:1], "shingle").alias("key"))
 
     held, pairs = keyed(early, 0), []
-    for together in range(1, TOGETHER + 1):
+    for together in range(1, most_together + 1):
         # Most keys are held by one class only. In the others the largest class is not paired with itself.
         later = F.col("size") * (100 - percent) / 100 + together - F.col("last")
         classes = held.groupBy("key", "class").agg(F.count("*").alias("n"), F.sum(later).alias("later")).groupBy("key").agg(
             F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.sum("later").alias("later"))
         spared = WORTH * (F.col("n") * F.col("n") - F.col("largest.n") * F.col("largest.n"))
         held = checkpointed(spark, held.join(classes.where("classes > 1").select(
-            "key", F.col("largest.class").alias("largest"), (F.lit(together < TOGETHER) & (spared > F.col("later"))).alias("crowded")), "key"))
+            "key", F.col("largest.class").alias("largest"), (F.lit(together < most_together) & (spared > F.col("later"))).alias("crowded")), "key"))
         pairs.append(_pairs(held.where("NOT crowded"), percent))
         crowded = held.where("crowded")
-        if crowded.isEmpty():
+        if together == most_together or crowded.isEmpty():
             break
         held = keyed(early.select("node", "early").join(crowded, "node"), together, "key", "last")
     return reduce(DataFrame.unionByName, pairs).distinct()
@@ -260,10 +260,13 @@ def _pairs(held: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", together: int = 1
 ) -> DataFrame:
     """One row per input row: `doc_id, n_shingles, component_id, kept`.
 
+    `together` changes the cost, never the result: 2 lists far fewer pairs where
+    very many texts share a template, but takes more shuffles.
+
     Two texts are linked when 100 * shared >= percent * united distinct shingles
     of `shingle_words` words (A-Z in lower case). `component_id` is the smallest
     id reachable over links, null ids counting as larger than any other; `kept`
@@ -320,7 +323,7 @@ def near_duplicates(
     apart = partners.where("turn > 1").select("a", "b", F.col("a").alias("a_class"), F.col("b").alias("b_class"))
     apart = classed(classed(apart, "a_class"), "b_class")
     found.append(connected_components(confirmed(apart.where("a_class <> b_class"))))
-    found.append(connected_components(confirmed(_pairs_apart(members, classed, percent))))
+    found.append(connected_components(confirmed(_pairs_apart(members, classed, percent, together))))
 
     # A text without words is a component of its own, named by its row.
     placed = classed(rows.drop("keys", "near").withColumn("class", F.col("node")), "class").withColumn(

@@ -83,7 +83,6 @@ def test_components_of_long_paths(spark):
 
 def test_few_pairs_are_confirmed_among_texts_with_one_template(make_docs, monkeypatch):
     """Four times the documents may not bring much more than four times the pairs, and no link is lost."""
-    monkeypatch.setattr(near_dedup, "WORTH", 4)  # so that a thousand texts are enough to crowd a shingle
     listed, all_pairs = [], near_dedup._pairs_apart
     monkeypatch.setattr(near_dedup, "_pairs_apart", lambda *args: listed.append(all_pairs(*args)) or listed[-1])
     rng = np.random.default_rng(8)
@@ -92,7 +91,7 @@ def test_few_pairs_are_confirmed_among_texts_with_one_template(make_docs, monkey
     for n in (250, 1000):
         sets = {i: shingles(t, 2) for i, t in rows[:n]}
         linked = [(a, b) for a, b in itertools.combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-        got = near_dedup.near_duplicates(make_docs(rows[:n]), shingle_words=2).collect()
+        got = near_dedup.near_duplicates(make_docs(rows[:n]), shingle_words=2, together=2).collect()
         assert {r.doc_id: r.component_id for r in got} == smallest_reachable(sets, linked)
     few, many = (pairs.count() for pairs in listed)
     assert many < 6 * few
