@@ -25,7 +25,9 @@ CHUNK = 64
 BEGINNINGS = (3, 4, 5, 6)
 _EDGES = b".,;:!?\"'()[]*$%&#"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+#: Marginals need some 200 bytes a token, so texts are scored in blocks of about this many tokens.
+TOKENS_AT_ONCE = 50_000
 #: Lower chances aren't added up, or every long text would seem toxic.
 LEAST_CHANCE = 0.05
 
@@ -168,7 +170,7 @@ def _one_begins_other(a: str, b: str) -> bool:
     return a.startswith(b) or b.startswith(a)
 
 
-def fit_tagger(texts: list[str], toxic: list[bool], steps: int = 30, rate: float = 0.5, tokens_at_once: int = 200_000) -> Tagger | None:
+def fit_tagger(texts: list[str], toxic: list[bool], steps: int = 30, rate: float = 0.5, tokens_at_once: int = TOKENS_AT_ONCE) -> Tagger | None:
     """Fit the chain by gradient steps on the likelihood of the labelled tokens; None without both labels."""
     index: dict[bytes, int] = {}
     tokens = [np.array([index.setdefault(w, len(index)) for w in t.encode().split()], np.int64) for t in texts]
@@ -270,7 +272,7 @@ def tag_documents(docs: DataFrame, tagger: Tagger | None, text_col: str = "text"
             begin = 0
             while known is not None and begin < len(texts):
                 scores, bounds, here = [], [0], begin
-                while here < len(texts) and len(scores) < 400_000:
+                while here < len(texts) and len(scores) < TOKENS_AT_ONCE:
                     scores.extend(map(known.__getitem__, (texts[here].as_py() or "").encode().split()))
                     bounds.append(len(scores))
                     here += 1
