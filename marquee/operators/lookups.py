@@ -45,6 +45,14 @@ def title_search(movies: DataFrame, text: str, limit: int = 1) -> DataFrame:
     return movies.where(title_matches(F.col("movie_title"), F.lit(text))).orderBy("id").limit(limit)
 
 
+def find_movies(movies: DataFrame, title: str | None = None, director: str | None = None) -> DataFrame:
+    """All rows whose title and director match the texts given; a text left out restricts nothing."""
+    for column, text in (("movie_title", title), ("director_name", director)):
+        if text is not None:
+            movies = movies.where(title_matches(F.col(column), F.lit(text)))
+    return movies
+
+
 def _grams(s: Column, size: Column | int) -> Column:
     """Distinct substrings of ``size`` characters of ``s`` (empty if shorter)."""
     size = F.lit(size) if isinstance(size, int) else size

@@ -7,7 +7,7 @@ has one. A 0.0 that cleaning would fill in for a missing amount is not known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.clean import fill_numeric
@@ -15,15 +15,18 @@ from marquee.operators.load import SOURCE_ORDER, assign_ids, new_rows, source_or
 from marquee.schema import KEY_COLUMNS, MOVIE_COLUMN_NAMES, STORED_COLUMN_NAMES
 
 
+def _latest_known() -> list[Column]:
+    """Per movie column, the value of the last line of a group that has one."""
+    return [F.max_by(c, F.when(F.col(c).isNotNull(), source_order())).alias(c) for c in MOVIE_COLUMN_NAMES]
+
+
 def latest_values(keyed: DataFrame) -> DataFrame:
     """One row per unique_key: the latest known value of each movie column, and where its first line stands.
 
     ``keyed`` has typed lines before missing amounts are filled. The maxima are
     combined within each task, so a movie sent very often costs one row per task.
     """
-    order = source_order()
-    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in MOVIE_COLUMN_NAMES]
-    return keyed.groupBy("unique_key").agg(*latest, F.min(order).alias("first")).select(
+    return keyed.groupBy("unique_key").agg(*_latest_known(), F.min(source_order()).alias("first")).select(
         "unique_key", *MOVIE_COLUMN_NAMES, *[F.col("first")[c].alias(c) for c in SOURCE_ORDER])
 
 
@@ -66,3 +69,45 @@ def one_row_per_movie(stored: DataFrame, year_style: str = "float") -> DataFrame
     return marked.select(
         *STORED_COLUMN_NAMES, kept.alias("kept_id"),
         F.when(F.col("id") > kept, F.lit("surplus")).when(~F.col("unique_key").eqNullSafe(F.col("old_key")), F.lit("rekeyed")).alias("change"))
+
+
+def history(keyed: DataFrame) -> DataFrame:
+    """The versions of every movie: `unique_key, version, valid_from, valid_to`, then its values in that time.
+
+    A version starts when a landing changes any latest known value; the first
+    landing always starts one. Missing amounts count as 0.0. Lines that landed at
+    the same time are combined within each task first, so a movie sent very often
+    costs one row per landing, not one per line.
+    """
+    landings = keyed.groupBy("unique_key", "landed_at").agg(*_latest_known())
+    by_time = Window.partitionBy("unique_key").orderBy("landed_at")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = fill_numeric(landings.select(
+        "unique_key", "landed_at", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in MOVIE_COLUMN_NAMES]))
+    state = F.struct(*MOVIE_COLUMN_NAMES)
+    changed = states.withColumn("before", F.lag(state).over(by_time)).where(F.col("before").isNull() | ~state.eqNullSafe(F.col("before")))
+    return changed.select(
+        "unique_key", F.row_number().over(by_time).cast("bigint").alias("version"), F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(by_time).alias("valid_to"), *MOVIE_COLUMN_NAMES)
+
+
+def without_files(stored: DataFrame, withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Stored rows as they would be had the `withdrawn` files (`src_file`) never landed.
+
+    `stored` names the file each row came from; rows without one stay as they
+    are. A row from a withdrawn file takes the values of its movie's first line
+    in `remaining` (cleaned lines with keys), keeping its id. ``change`` is then
+    'changed', or 'resupplied' if the values are the same; without such a line
+    it is 'removed'.
+    """
+    marked = stored.join(withdrawn.select("src_file", F.lit(True).alias("faulty")), "src_file", "left")
+    asked = stored.join(withdrawn, "src_file", "left_semi").select("unique_key").distinct()
+    values = F.struct(*MOVIE_COLUMN_NAMES)
+    first = remaining.join(asked, "unique_key", "left_semi").groupBy("unique_key").agg(
+        F.min_by(F.struct(values.alias("values"), "src_file", "landed_at"), source_order()).alias("news"))
+    found = marked.join(first.withColumn("faulty", F.lit(True)), ["unique_key", "faulty"], "left")
+    same = values.eqNullSafe(F.col("news.values"))
+    return found.select(
+        "id", *[F.when(F.col("news").isNotNull(), F.col("news.values")[c]).otherwise(F.col(c)).alias(c) for c in MOVIE_COLUMN_NAMES],
+        "unique_key", *[F.coalesce(F.col("news")[c], F.col(c)).alias(c) for c in ("src_file", "landed_at")],
+        F.when(F.col("faulty"), F.when(F.col("news").isNull(), "removed").when(same, "resupplied").otherwise("changed")).alias("change"))

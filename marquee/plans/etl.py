@@ -23,7 +23,7 @@ from marquee.sources import movie_table
 from marquee.sources.csv_files import write_movie_csv
 from marquee.sources.storage import path_exists
 
-LINEAGE = ("src_file", "landed_at")
+LINEAGE = movie_table.ORIGIN
 LINEAGE_SCHEMA = "id bigint, unique_key string, src_file string, landed_at timestamp"
 
 
@@ -67,7 +67,7 @@ def load_new_movies(
         committed = False
     else:
         stored = table.read(spark)
-        rows = rows_to_append(clean, stored, year_style)
+        rows = rows_to_append(movie_table.without_withdrawn(spark, table.path, clean), stored, year_style)
         committed = movie_table.append_load(spark, table.path, rows, load_id, LINEAGE)
     appended = movie_table.read_load(spark, table.path, load_id)
     return LoadResult(appended, appended.count(), committed)

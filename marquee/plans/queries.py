@@ -18,6 +18,8 @@ from marquee.operators import load as L
 from marquee.operators import lookups as LK
 from marquee.operators import profile as P
 from marquee.operators import quality as Q
+from marquee.operators import refresh as RF
+from marquee.operators import star
 from marquee.operators import stats as S
 from marquee.operators import untyped as U
 from marquee.plans import etl
@@ -164,6 +166,24 @@ def repair_movie_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.table.read(spark)
 
 
+def withdraw_files(spark: SparkSession, data_dir: str, source: str = "partner_upload") -> DataFrame:
+    """The stored table after a load of all files and the withdrawal of those of one source."""
+    rows, files = tables.feed_rows(spark, data_dir), tables.feed_files(spark, data_dir)
+    table = _seeded_table(spark, data_dir, "withdraw-files")
+    etl.load_new_movies(spark, _clean(spark, data_dir), table)
+    done = upkeep.withdraw_files(
+        spark, rows, files, table, files.where(F.col("source") == source), new_workspace(spark, "withdrawn-movies"))
+    return done.table.read(spark)
+
+
+def track_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which values every movie of the feed had from when to when."""
+    path = new_workspace(spark, "movie-history")
+    lines = C.drop_missing_keys(_lines(spark, data_dir).where("file_valid"))
+    RF.history(L.with_unique_key(lines)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_etl_until_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = new_workspace(spark, "transform-cleaned-csv")
     result = etl.run_etl(
@@ -398,6 +418,11 @@ def title_search(spark: SparkSession, data_dir: str, text: str = "lighthouse") -
     return LK.title_search(catalog_scan(spark, data_dir), text)
 
 
+def find_movies(spark: SparkSession, data_dir: str, title: str | None = "lighthouse", director: str | None = "oduya") -> DataFrame:
+    """Stored movies by title and director."""
+    return LK.find_movies(catalog_scan(spark, data_dir), title, director)
+
+
 def serve_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return LK.serve_title_lookups(_requests(spark, data_dir), _catalog(spark, data_dir))
 
@@ -420,6 +445,14 @@ def export_lookup_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.read_json_rows(spark, path, "request_id bigint, status int, body string")
 
 
+def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored table as related tables; returns who and what each movie is linked to."""
+    root = new_workspace(spark, "star-schema")
+    for name, table in star.star_schema(_catalog(spark, data_dir)).items():
+        table.write.parquet(f"{root}/{name}")
+    return star.named_links({name: spark.read.parquet(f"{root}/{name}") for name in (*star.NAME_TABLES, "links")})
+
+
 def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "catalog-by-year")
     X.write_version(spark, root, catalog_scan(spark, data_dir), ["title_year"], ["country", "genres"])

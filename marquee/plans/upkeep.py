@@ -1,4 +1,4 @@
-"""Jobs that replace the stored movie table as a whole: update, rebuild and repair.
+"""Jobs that replace the stored movie table as a whole: update, rebuild, repair and withdrawal.
 
 Each prepares the new contents beside the old ones and publishes them at once, so
 a job that dies midway leaves the table as it was. A job that finds nothing to
@@ -29,11 +29,14 @@ class Upkeep:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def _replace(spark: SparkSession, table: movie_table.MovieTable, rows: DataFrame) -> Upkeep:
-    """Make ``rows`` the table's contents unless their ``change`` column marks no row."""
+def _replace(spark: SparkSession, table: movie_table.MovieTable, rows: DataFrame, origin: tuple[str, ...] = ()) -> Upkeep:
+    """Make ``rows`` the table's contents unless their ``change`` column marks no row.
+
+    ``origin`` columns are stored with them.
+    """
     replaced = movie_table.current_folder(spark, table.path)
     staging = movie_table.new_version(spark, table.path)
-    movie_table.append_load(spark, staging, rows, "rewritten", ("change",))
+    movie_table.append_load(spark, staging, rows, "rewritten", ("change", *origin))
     written = movie_table.read_load(spark, staging, "rewritten", "change string")
     counts = {r.change: r["count"] for r in written.where("change IS NOT NULL").groupBy("change").count().collect()}
     if counts:
@@ -95,3 +98,31 @@ def repair_table(spark: SparkSession, table: "movie_table.MovieTable | str", rem
         stay = stay.withColumn("change", F.coalesce("change", F.lit("kept")))
     done = _replace(spark, table, stay)
     return Upkeep(table, {"rekeyed": done.counts.get("rekeyed", 0), "removed": removed})
+
+
+def withdraw_files(
+    spark: SparkSession, rows: DataFrame, files: DataFrame, table: "movie_table.MovieTable | str", withdrawn: DataFrame, removed_path: str
+) -> Upkeep:
+    """Undo what the ``withdrawn`` files (`src_file`) put into the table.
+
+    Movies that a remaining file also sends take its values; the others go to
+    ``removed_path``. Later loads skip the withdrawn files. ``counts`` has the
+    rows 'removed' and 'changed'; withdrawing again changes nothing. Rows whose
+    file is not on record stay: those of the base, and those rewritten by an
+    update or repair.
+    """
+    table = movie_table.as_table(table)
+    withdrawn = checkpointed(spark, withdrawn.select("src_file").distinct())
+    movie_table.withdraw(spark, table.path, withdrawn)
+    lines = C.clean_lines(C.parse_lines(rows, files.join(withdrawn, "src_file", "left_anti")))
+    lines = with_unique_key(movie_table.without_withdrawn(spark, table.path, lines))
+    marked = checkpointed(spark, refresh.without_files(table.read_with_origin(spark), withdrawn, lines))
+    gone = F.coalesce(F.col("change") == "removed", F.lit(False))
+    marked.where(gone).select(*STORED_COLUMN_NAMES, "src_file").write.parquet(removed_path)
+    removed = spark.read.parquet(removed_path).count()
+    stay = marked.where(~gone)
+    if removed:
+        # Rows that stay are rewritten even if none of them changes.
+        stay = stay.withColumn("change", F.coalesce("change", F.lit("kept")))
+    done = _replace(spark, table, stay, movie_table.ORIGIN)
+    return Upkeep(table, {"removed": removed, "changed": done.counts.get("changed", 0)})

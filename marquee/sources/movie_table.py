@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schema import STORED_COLUMN_NAMES, STORED_SCHEMA
 from marquee.sources.storage import (
@@ -32,6 +33,10 @@ from marquee.sources.storage import (
     staging_path,
 )
 
+#: What loads of landed files record for each row besides the table's columns.
+ORIGIN = ("src_file", "landed_at")
+ORIGIN_SCHEMA = T.StructType([*STORED_SCHEMA.fields, T.StructField("src_file", T.StringType()), T.StructField("landed_at", T.TimestampType())])
+
 
 def conform(df: DataFrame, lineage: tuple[str, ...] = ()) -> DataFrame:
     """The 30 stored columns by name and type, then any ``lineage`` columns.
@@ -84,6 +89,13 @@ class MovieTable:
     path: str
     base: str | None = None
 
+    def read_with_origin(self, spark: SparkSession) -> DataFrame:
+        """The table's rows with the file each came from, where its load recorded one."""
+        loads = spark.read.schema(ORIGIN_SCHEMA).option("recursiveFileLookup", "true").parquet(current_folder(spark, self.path))
+        if self.base is None or current_folder(spark, self.path) != self.path:
+            return loads
+        return loads.unionByName(spark.read.schema(STORED_SCHEMA).parquet(self.base), allowMissingColumns=True)
+
     def read(self, spark: SparkSession) -> DataFrame:
         loads = read_table(spark, self.path)
         if self.base is None or current_folder(spark, self.path) != self.path:
@@ -146,3 +158,19 @@ def read_load(spark: SparkSession, path: str, load_id: str, lineage_schema: str
             *STORED_COLUMN_NAMES
         )
     return reader.schema(lineage_schema).parquet(load_path(spark, path, load_id))
+
+
+def _withdrawn_path(path: str) -> str:
+    return os.path.join(path, "_withdrawn", "files")
+
+
+def withdraw(spark: SparkSession, path: str, files: DataFrame) -> None:
+    """Remember files (`src_file`) that no later load may take movies from."""
+    files.select("src_file").write.mode("append").parquet(_withdrawn_path(path))
+
+
+def without_withdrawn(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """The lines of files that were not withdrawn from the table."""
+    if not path_exists(spark, _withdrawn_path(path)):
+        return lines
+    return lines.join(spark.read.schema("src_file string").parquet(_withdrawn_path(path)), "src_file", "left_anti")

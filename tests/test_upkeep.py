@@ -3,7 +3,8 @@
 import duckdb
 import pytest
 
-from marquee.operators import clean
+from marquee.operators import clean, refresh
+from marquee.operators.load import with_unique_key
 from marquee.plans import etl, queries, upkeep
 from marquee.schema import MOVIE_COLUMN_NAMES
 from marquee.sources import movie_table, tables
@@ -133,3 +134,50 @@ def test_whole_table_equals_sql_over_the_typed_lines(spark, small_dir, tmp_path,
     want = con.execute(sql).fetchall()
     found = (queries.update_stored_movies if job == "update" else queries.rebuild_movie_table)(spark, small_dir)
     assert normalized(spark_rows(found)[1]) == normalized(want)
+
+
+def test_history_has_a_version_per_change(spark):
+    files = feed_files(spark, [("a.csv", ts(1), HEADER), ("b.csv", ts(2), HEADER), ("b2.csv", ts(2), HEADER), ("c.csv", ts(3), HEADER), ("d.csv", ts(4), HEADER)])
+    rows = feed_rows(spark, [
+        ("a.csv", 1, movie("Old", "2001", "Ann", gross="", country="Utopia")), ("b.csv", 1, movie("Old", "2001", "Ann", gross="5")),
+        ("b2.csv", 1, movie("Old", "2001", "Ann", gross="6")), ("c.csv", 1, movie("Old", "2001", "Ann", gross="", country="NA")),
+        ("d.csv", 1, movie("Old", "2001", "Ann", gross="0")), ("d.csv", 1, movie("Old", "2001", "Ann", gross="0")), ("d.csv", 2, movie("New", "2001", "Ann"))])
+    lines = clean.drop_missing_keys(clean.parse_lines(rows, files))
+    found = refresh.history(with_unique_key(lines)).orderBy("unique_key", "version").collect()
+    days = {r.landed_at: i for i, r in enumerate(files.select("landed_at").distinct().orderBy("landed_at").collect(), 1)}
+    assert [(r.unique_key[:3], r.version, days[r.valid_from], days.get(r.valid_to), r.gross, r.country) for r in found] == [
+        ("New", 1, 4, None, 200.0, None), ("Old", 1, 1, 2, 0.0, "Utopia"), ("Old", 2, 2, 4, 6.0, "Utopia"), ("Old", 3, 4, None, 0.0, "Utopia")]
+
+
+def test_last_version_has_the_values_an_update_stores(spark, small_dir):
+    newest = queries.track_movie_history(spark, small_dir).where("valid_to IS NULL").select("unique_key", *MOVIE_COLUMN_NAMES)
+    lines = with_unique_key(clean.drop_missing_keys(clean.parse_lines(
+        tables.feed_rows(spark, small_dir), tables.feed_files(spark, small_dir)).where("file_valid")))
+    latest = clean.fill_numeric(refresh.latest_values(lines)).select("unique_key", *MOVIE_COLUMN_NAMES)
+    assert newest.count() > 0 and newest.exceptAll(latest).isEmpty() and latest.exceptAll(newest).isEmpty()
+
+
+def test_withdrawn_files_leave_no_trace(spark, feed):
+    rows, files = feed
+    base = new_workspace(spark, "t-base")
+    catalog(spark, [{**STORED[0], "unique_key": "Kept_2001.0_Ann"}]).write.parquet(base)
+    table = movie_table.open_table(spark, new_workspace(spark, "t-withdraw"), base)
+    etl.run_etl(spark, rows, files, table, None)
+    faulty, removed = files.where("src_file = 'a.csv'"), new_workspace(spark, "t-withdrawn")
+    assert upkeep.withdraw_files(spark, rows, files, table, faulty, removed).counts == {"removed": 1, "changed": 2}
+    after = {r.id: (r.unique_key, r.gross) for r in table.read(spark).collect()}
+    assert after == {4: ("Kept_2001.0_Ann", 1.0), 5: ("Old_2001.0_Ann", 0.0), 6: ("New_2002.0_Bo", 9.0)}
+    assert [r.unique_key for r in spark.read.parquet(removed).collect()] == ["First_2003.0_Cy"]
+
+    assert upkeep.withdraw_files(spark, rows, files, table, faulty, new_workspace(spark, "t-withdrawn")).counts == {"removed": 0, "changed": 0}
+    assert etl.run_etl(spark, rows, files, table, None).load.n_appended == 0  # the withdrawn file is skipped
+    assert {r.id: (r.unique_key, r.gross) for r in table.read(spark).collect()} == after
+
+
+def test_withdrawal_equals_a_load_of_the_remaining_files(spark, small_dir):
+    files = tables.feed_files(spark, small_dir).where("source <> 'partner_upload'")
+    lines = clean.clean_lines(clean.parse_lines(tables.feed_rows(spark, small_dir), files))
+    table = movie_table.open_table(spark, new_workspace(spark, "t-remaining"), tables.table_path(small_dir, "movie_catalog"))
+    etl.load_new_movies(spark, lines, table)
+    want, found = table.read(spark).drop("id"), queries.withdraw_files(spark, small_dir).drop("id")
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
