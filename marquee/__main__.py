@@ -41,13 +41,16 @@ def _parser() -> argparse.ArgumentParser:
 
     for name, does in [("update", "give stored movies their latest known values and append unseen ones"),
                        ("rebuild", "start the stored table anew from all landed lines"),
-                       ("repair", "write all keys in one style and keep each movie once")]:
+                       ("repair", "write all keys in one style and keep each movie once"),
+                       ("withdraw", "undo what the landed files of one source put into the stored table")]:
         job = sub.add_parser(name, help=does)
         job.add_argument("--table", required=True)
         job.add_argument("--base", help="existing stored movie table read before the loads (Parquet)")
-        if name == "repair":
+        if name == "withdraw":
+            job.add_argument("--source", required=True, help="source of the files, as in feed_files")
+        if name in ("repair", "withdraw"):
             job.add_argument("--removed", required=True, help="folder for the rows taken out")
-        else:
+        if name != "repair":
             job.add_argument("--data", required=True, help="folder with feed_files.parquet and feed_rows.parquet")
 
     profile = sub.add_parser("profile-csv", help="profile headered CSV files, whatever their columns")
@@ -91,12 +94,16 @@ def main(argv: list[str] | None = None) -> int:
             os.path.join(args.state, "file-log"), os.path.join(args.state, "checkpoint"),
             max_files_per_trigger=args.max_files_per_trigger,
         )
-    elif args.command in ("update", "rebuild", "repair"):
+    elif args.command in ("update", "rebuild", "repair", "withdraw"):
         from marquee.plans import upkeep
 
         table = movie_table.open_table(spark, args.table, args.base)
         if args.command == "repair":
             done = upkeep.repair_table(spark, table, args.removed)
+        elif args.command == "withdraw":
+            files = tables.feed_files(spark, args.data)
+            done = upkeep.withdraw_files(
+                spark, tables.feed_rows(spark, args.data), files, table, files.where(files["source"] == args.source), args.removed)
         else:
             job = upkeep.update_table if args.command == "update" else upkeep.rebuild_table
             done = job(spark, tables.feed_rows(spark, args.data), tables.feed_files(spark, args.data), table)
