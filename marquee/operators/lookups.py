@@ -6,11 +6,11 @@ id) whose lower-cased title matches ``'%' || lower(text) || '%'``, where
 included) is literal.
 
 Answering a whole log of title requests is a pattern join: every distinct
-search text against every title. It is done without pairing all texts with
-all titles: titles are indexed by their character n-grams; each text is
-sent only to titles holding its rarest literal n-gram, and only those
-candidates are checked with the full pattern. Repeated texts are answered
-once.
+search text against every title. It is done without pairing texts with
+titles: each title is cut into the substrings that may be search texts, and
+a text meets only the first title with an equal substring. Only texts with
+wildcards inside are checked as patterns, against the titles that hold their
+longest literal part. Repeated texts are answered once.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from marquee.sources.storage import checkpointed
 from marquee.schema import STORED_COLUMN_NAMES
 
 DEFAULT_LIST_LIMIT = 15
-GRAM = 3
-# A text whose rarest gram is in more titles than this scans them by id window.
+# Characters of a search text by which the places are found where it may stand.
+START = 3
+# A text with wildcards whose longest part is in more titles than this scans them by id window.
 HEAVY_POSTINGS = 10_000
 NOT_FOUND_BODY = '{"detail":"Movie not found."}'
 
@@ -53,134 +54,100 @@ def find_movies(movies: DataFrame, title: str | None = None, director: str | Non
     return movies
 
 
-def _grams(s: Column, size: Column | int) -> Column:
-    """Distinct substrings of ``size`` characters of ``s`` (empty if shorter)."""
-    size = F.lit(size) if isinstance(size, int) else size
-    return F.when(
-        F.length(s) >= size,
-        F.array_distinct(
-            F.transform(F.sequence(F.lit(1), F.length(s) - size + 1), lambda i: F.substring(s, i, size))
-        ),
-    ).otherwise(F.array().cast("array<string>"))
-
-
 def _search_texts(texts: DataFrame) -> DataFrame:
-    """Distinct texts with their literal segments and the n-gram size to index on."""
-    pattern = F.lower(F.col("text"))
-    segments = F.filter(F.split(pattern, "[%_]", -1), lambda s: F.length(s) > 0)
-    return texts.select(
-        "text",
-        pattern.alias("pattern"),
-        segments.alias("segments"),
-    ).withColumn(
-        "gram_size",
-        F.when(
-            F.size("segments") > 0,
-            F.least(F.lit(GRAM), F.array_max(F.transform("segments", lambda s: F.length(s)))),
-        ),
+    """Distinct non-NULL texts with their pattern and its longest literal part ('' if all are wildcards).
+
+    A '%' at either end restricts nothing, so the pattern goes without it.
+    """
+    literals = F.transform(
+        F.split("pattern", "[%_]", -1), lambda s: F.struct(F.length(s).alias("size"), s.alias("part")))
+    return (
+        texts.select("text").where(F.col("text").isNotNull()).distinct()
+        .withColumn("pattern", F.btrim(F.lower("text"), F.lit("%")))
+        .withColumn("part", F.array_max(literals)["part"])
     )
 
 
+def _places(parts: DataFrame, titled: DataFrame) -> DataFrame:
+    """(part, id, lt) for every place where a title holds one of the non-empty ``parts``, and for some other cuts.
+
+    A part can only stand where its first ``START`` characters do, and these
+    beginnings are few however many parts there are. They say where to cut a
+    title and at which lengths, so a title gives at most its own substrings
+    and is never paired with single texts. Joining on ``part`` drops the cuts
+    that are no part.
+    """
+    begin = F.substring("part", 1, START).alias("start")
+    starts = parts.select(begin, F.length("part").alias("size")).groupBy("start").agg(F.collect_set("size").alias("sizes"))
+    positions = titled.where("lt != ''").select(
+        "id", "lt", F.length("lt").alias("chars"), F.explode(F.sequence(F.lit(1), F.length("lt"))).alias("at"))
+    # A start shorter than START is a whole part, so each length is looked up.
+    begins = positions.select("*", F.explode(F.array(*[F.substring("lt", F.col("at"), n) for n in range(1, START + 1)])).alias("start"))
+    cuts = begins.join(F.broadcast(starts), "start").select("id", "lt", "chars", "at", F.explode("sizes").alias("size"))
+    return cuts.where(F.col("at") + F.col("size") <= F.col("chars") + 1).select(
+        F.substring("lt", F.col("at"), F.col("size")).alias("part"), "id", "lt")
+
+
 def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
     """(text, movie_id) for each distinct non-NULL text: lowest matching id or NULL."""
-    searched = _search_texts(texts.select("text").where(F.col("text").isNotNull()).distinct())
-    literal = searched.where(F.col("gram_size").isNotNull())
-    text_grams = literal.select(
-        "text",
-        "gram_size",
-        F.explode(
-            F.array_distinct(
-                F.flatten(
-                    F.transform(
-                        F.filter("segments", lambda s: F.length(s) >= F.col("gram_size")),
-                        lambda s: _grams(s, F.col("gram_size")),
-                    )
-                )
-            )
-        ).alias("gram"),
-    )
-    needed = text_grams.select("gram").distinct()
+    spark = movies.sparkSession
+    searched = checkpointed(spark, _search_texts(texts))
     titled = spread(movies.where(F.col("movie_title").isNotNull()), ("id",)).select(
-        "id", F.lower("movie_title").alias("lt"), "movie_title"
-    )
-    # Gram sizes in use: at most GRAM small integers, plus NULL for texts
-    # made only of wildcards.
-    kinds = {r[0] for r in searched.select("gram_size").distinct().collect()}
-    sizes = sorted(k for k in kinds if k is not None)
-    all_grams = F.array_distinct(F.concat(*[_grams(F.col("lt"), g) for g in sizes or [GRAM]]))
-    title_grams = titled.select("id", "movie_title", F.explode(all_grams).alias("gram")).join(
-        needed, "gram", "left_semi"
-    )
-    freq = title_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    # One row per distinct text: its rarest gram and that gram's title count
-    # (0 when no title holds it, so the text cannot match).
-    counted = text_grams.join(freq, "gram", "left").withColumn(
-        "freq", F.coalesce(F.col("freq"), F.lit(0))
-    )
-    rarest = checkpointed(
-        searched.sparkSession,
-        counted.groupBy("text")
-        .agg(F.min_by(F.struct("gram", "freq"), F.col("freq")).alias("_r"))
-        .select("text", "_r.gram", "_r.freq"),
-    )
-    light = rarest.where(F.col("freq") <= HEAVY_POSTINGS)
-    found = _first_match(light.select("text", "gram").join(title_grams, "gram"))
-    heavy = rarest.where(F.col("freq") > HEAVY_POSTINGS).select("text", "gram")
+        "id", F.lower("movie_title").alias("lt")
+    )
+    parts = searched.select("part").where("part != ''").distinct()
+    held = _places(parts, titled).groupBy("part").agg(F.min("id").alias("movie_id"), F.count(F.lit(1)).alias("freq"))
+    # Every part that some title holds, with the first such title.
+    first = checkpointed(spark, parts.join(held, "part"))
+
+    literal = searched.where("part != '' AND pattern = part").join(first, "part", "left").select("text", "movie_id")
+    mixed = searched.where("part != '' AND pattern != part")
+    candidates = checkpointed(spark, mixed.join(first.select("part", "freq"), "part"))
+    light = candidates.where(F.col("freq") <= HEAVY_POSTINGS).drop("freq")
+    heavy = candidates.where(F.col("freq") > HEAVY_POSTINGS).drop("freq")
+    found = [] if light.isEmpty() else [_first_match(light, titled)]
     if not heavy.isEmpty():
-        found = found.unionByName(_first_match_by_id_windows(heavy, title_grams))
-    literal_answers = literal.select("text").join(found, "text", "left")
-
-    if None not in kinds:
-        return literal_answers
-    wild_only = searched.where(F.col("gram_size").isNull()).select(
-        "text",
-        (F.length("pattern") - F.length(F.replace(F.col("pattern"), F.lit("_"), F.lit("")))).alias("min_len"),
-    )
-    return literal_answers.unionByName(_wildcard_answers(wild_only, titled))
-
-
-def _first_match(candidates: DataFrame) -> DataFrame:
-    """Lowest matching id per text among (text, id, movie_title) candidates."""
+        found += _first_match_by_id_windows(heavy, titled)
+    answers = mixed.select("text", F.lit(None).cast("bigint").alias("movie_id"))
+    for matches in found:
+        answers = answers.unionByName(matches)
+    wild_only = searched.where("part = ''").select("text", F.length(F.replace("pattern", F.lit("%"))).alias("min_len"))
+    return literal.unionByName(answers.groupBy("text").agg(F.min("movie_id").alias("movie_id"))).unionByName(
+        _wildcard_answers(wild_only, titled))
+
+
+def _first_match(patterns: DataFrame, titled: DataFrame) -> DataFrame:
+    """Lowest matching id per text of ``patterns`` (text, pattern, part), among the titles that hold its part."""
+    places = _places(patterns.select("part"), titled)
     return (
-        candidates.where(title_matches(F.col("movie_title"), F.col("text")))
+        places.join(patterns, "part")
+        .where(F.regexp_like("lt", like_contains_regex(F.col("pattern"))))
         .groupBy("text")
         .agg(F.min("id").alias("movie_id"))
     )
 
 
-def _first_match_by_id_windows(pending: DataFrame, postings: DataFrame, first_window: int = 4096) -> DataFrame:
-    """First matches of texts whose rarest gram is in very many titles.
+def _first_match_by_id_windows(pending: DataFrame, titled: DataFrame, first_window: int = 4096) -> list[DataFrame]:
+    """First matches of texts with wildcards whose longest part is in very many titles.
 
-    The gram's titles are scanned in growing id windows ([0, w), [w, 4w),
-    ...); a text stops at the first window holding a match, which holds its
-    lowest matching id. A text that matches early costs a few windows, not
-    its whole posting list. Postings are materialized once for the rounds;
-    the number of rounds grows with the logarithm of the highest id.
+    The titles are scanned in growing id windows (up to w, up to 5w, ...); a
+    text stops at the first window holding a match, which holds its lowest
+    matching id. A text that matches early costs a few windows, not the whole
+    table. The number of rounds grows with the logarithm of the highest id.
     """
     spark = pending.sparkSession
-    postings = checkpointed(
-        spark,
-        postings.select("gram", "id", "movie_title").join(
-            pending.select("gram").distinct(), "gram", "left_semi"
-        ),
-    )
-    top = postings.agg(F.max("id")).first()[0]
-    pending = checkpointed(spark, pending)
+    top = titled.agg(F.max("id")).first()[0]
     results = []
     lo, width = None, first_window
-    while top is not None:
+    while True:
         hi = width if lo is None else lo + width
-        window = postings.where((F.col("id") < hi) if lo is None else (F.col("id") >= lo) & (F.col("id") < hi))
-        found = checkpointed(spark, _first_match(pending.join(window, "gram")))
+        window = titled.where((F.col("id") < hi) if lo is None else (F.col("id") >= lo) & (F.col("id") < hi))
+        found = checkpointed(spark, _first_match(pending, window))
         results.append(found)
         pending = checkpointed(spark, pending.join(found, "text", "left_anti"))
         if hi > top or pending.isEmpty():
-            break
+            return results
         lo, width = hi, width * 4
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
 
 
 def _wildcard_answers(wild_only: DataFrame, titled: DataFrame) -> DataFrame:

@@ -137,3 +137,24 @@ def test_common_searches_scan_titles_by_id_windows(spark, monkeypatch):
     for i, t in enumerate(texts):
         single = LK.title_search(movies, t).collect()
         assert got[i] == (single[0].id if single else None), t
+
+
+def test_titles_are_cut_alike_however_many_texts_are_searched(spark):
+    # Titles and texts are made up; all share their beginning.
+    titled = spark.createDataFrame([(i, f"the film {i:03}") for i in range(60)], "id bigint, lt string")
+    cuts = [LK._places(spark.createDataFrame([(f"the film {i:03}",) for i in range(n)], "part string"), titled).count() for n in (10, 60)]
+    assert cuts == [60, 60]
+
+
+def test_searches_with_wildcards_inside_equal_single_searches(spark, monkeypatch):
+    # Titles are made up for the test.
+    movies = catalog(spark, [{"id": i * 900 + 1, "movie_title": f"The {w} House {i}"} for i, w in enumerate(["Old", "Új", "", "100%", "a.b", "夜明けの"] * 3)])
+    texts = ["the%house", "THE%17", "%ú_ house%", "100%", "a_b%9", "o%z", "夜_けの%house 1", "_%", "%_e o%1%", "a.b", "house 1_%"]
+    requests = spark.createDataFrame(
+        [(i, "title", None, t) for i, t in enumerate(texts)], "request_id bigint, route string, limit_param bigint, title_param string")
+    for heavy in (1, 10_000):
+        monkeypatch.setattr(LK, "HEAVY_POSTINGS", heavy)
+        got = {r.request_id: r.movie_id for r in LK.serve_title_lookups(requests, movies).collect()}
+        for i, t in enumerate(texts):
+            single = LK.title_search(movies, t).collect()
+            assert got[i] == (single[0].id if single else None), t
