@@ -225,8 +225,11 @@ def movie_record(movies: DataFrame) -> Column:
 
 def lookup_responses(requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Per 'title' request: HTTP status and JSON body (the record, or not found)."""
-    served = serve_title_lookups(requests, movies)
-    records = movies.select(F.col("id").alias("movie_id"), movie_record(movies).alias("record"))
+    served = checkpointed(movies.sparkSession, serve_title_lookups(requests, movies))
+    answered = served.select(F.col("movie_id").alias("id")).distinct()
+    # Only movies that some request finds are written as records.
+    returned = movies.join(answered, "id", "left_semi")
+    records = returned.select(F.col("id").alias("movie_id"), movie_record(returned).alias("record"))
     return served.join(records, "movie_id", "left").select(
         "request_id",
         F.when(F.col("found"), F.lit(200)).otherwise(F.lit(404)).cast("int").alias("status"),

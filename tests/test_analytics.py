@@ -158,3 +158,11 @@ def test_searches_with_wildcards_inside_equal_single_searches(spark, monkeypatch
         for i, t in enumerate(texts):
             single = LK.title_search(movies, t).collect()
             assert got[i] == (single[0].id if single else None), t
+
+
+def test_only_movies_that_are_found_become_records(spark):
+    movies = _cat(spark, [{"movie_title": "Found"}, {"movie_title": "Never asked for"}])
+    requests = spark.createDataFrame([(1, "title", "found"), (2, "title", "lost")], "request_id bigint, route string, title_param string")
+    responses = LK.lookup_responses(requests, movies)
+    assert {r.request_id: r.status for r in responses.collect()} == {1: 200, 2: 404}
+    assert "LeftSemi" in responses._jdf.queryExecution().optimizedPlan().toString()
