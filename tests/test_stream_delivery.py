@@ -9,7 +9,8 @@ from marquee.plans import queries
 from marquee.schema import STORED_COLUMN_NAMES
 from marquee.sources import movie_table, tables
 from marquee.sources.storage import new_workspace
-from marquee.streaming import ingest
+from marquee.streaming import ingest, lookups
+from tests.builders import catalog
 
 
 def _sorted(df):
@@ -40,3 +41,15 @@ def test_folder_tables_give_the_same_results(spark, data_root, tmp_path):
     assert _sorted(queries.ingest_landing_stream(spark, str(tmp_path))) == _sorted(queries.ingest_landing_stream(spark, data))
     answers = [sorted(map(tuple, queries.stream_title_lookups(spark, d).collect())) for d in (str(tmp_path), data)]
     assert answers[0] == answers[1] != []
+
+
+def test_requests_of_all_files_get_the_answers_of_single_searches(spark):
+    # Titles and requests are made up; the texts share their beginning.
+    movies = catalog(spark, [{"id": i + 1, "movie_title": f"The Film {i}"} for i in range(30)])
+    texts = ["the film 2", "THE FILM 29", "the%m 7", "the film x", "film 1", "the film 2"]
+    incoming, work = new_workspace(spark, "t-similar"), new_workspace(spark, "t-similar-work")
+    for i, text in enumerate(texts):
+        spark.createDataFrame([(i, None, "title", None, text)], lookups.REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(incoming)
+    lookups.stream_title_lookups(spark, incoming, lambda: movies, f"{work}/out", f"{work}/checkpoint", max_files_per_trigger=3)
+    answers = {r.request_id: r.movie_id for r in lookups.read_answers(spark, f"{work}/out").collect()}
+    assert answers == {0: 3, 1: 30, 2: 8, 3: None, 4: 2, 5: 3}
