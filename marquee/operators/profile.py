@@ -54,9 +54,13 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _long_text(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def profile_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per column: NULL count, NULL share of all rows, exact distinct non-NULL values."""
-    per_col = value_counts(df, cols).groupBy("column_name").agg(
+def profile_columns(df: DataFrame, cols: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Per column: NULL count, NULL share of all rows, exact distinct non-NULL values.
+
+    ``counts`` may pass what :func:`value_counts` gives for these columns.
+    """
+    counts = value_counts(df, cols) if counts is None else counts
+    per_col = counts.groupBy("column_name").agg(
         F.sum("n").alias("_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_missing"),
         F.count("value").alias("n_distinct"),
@@ -144,14 +148,15 @@ def profile_histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> Dat
     )
 
 
-def profile_top_values(df: DataFrame, cols: Sequence[str], k: int = 10) -> DataFrame:
+def profile_top_values(df: DataFrame, cols: Sequence[str], k: int = 10, counts: DataFrame | None = None) -> DataFrame:
     """The k most frequent non-NULL values per column, ties by value.
 
     The rank filter lets Spark keep only the top k per column in each task
     before the shuffle (window group limit), so a column of unique values
-    does not flow into one task.
+    does not flow into one task. ``counts`` may pass what :func:`value_counts`
+    gives for these columns.
     """
-    counts = value_counts(df, cols).where(F.col("value").isNotNull())
+    counts = (value_counts(df, cols) if counts is None else counts).where(F.col("value").isNotNull())
     order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
     return (
         counts.withColumn("position", F.row_number().over(order))
@@ -187,14 +192,19 @@ def profile_top_values_approx(df: DataFrame, cols: Sequence[str], k: int = 10, s
     )
 
 
-def profile_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Per text column: min, mean and max length in code points, non-ASCII values."""
-    long = _long_text(df, cols).where(F.col("value").isNotNull())
-    per_col = long.groupBy("column_name").agg(
-        F.min(F.length("value")).cast("bigint").alias("min_len"),
-        F.avg(F.length("value")).alias("avg_len"),
-        F.max(F.length("value")).cast("bigint").alias("max_len"),
-        F.count_if(has_non_ascii(F.col("value"))).cast("bigint").alias("n_non_ascii"),
+def profile_text(df: DataFrame, cols: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
+    """Per text column: min, mean and max length in code points, non-ASCII values.
+
+    ``counts`` may pass what :func:`value_counts` gives for these columns.
+    """
+    if counts is None:
+        counts = _long_text(df, cols).withColumn("n", F.lit(1).cast("bigint"))
+    length = F.length("value")
+    per_col = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(
+        F.min(length).cast("bigint").alias("min_len"),
+        (F.sum(length * F.col("n")).cast("double") / F.sum("n")).alias("avg_len"),
+        F.max(length).cast("bigint").alias("max_len"),
+        F.sum(F.when(has_non_ascii(F.col("value")), F.col("n"))).alias("n_non_ascii"),
     )
     return column_names_frame(df, cols).join(per_col, "column_name", "left").select(
         "column_name", "min_len", "avg_len", "max_len",

@@ -36,7 +36,7 @@ from marquee.schema import (
 from marquee.sources import exports as X
 from marquee.sources import movie_table, tables
 from marquee.sources.csv_files import read_movie_csv, write_movie_csv
-from marquee.sources.storage import checkpointed, new_workspace
+from marquee.sources.storage import checkpointed, new_workspace, written_once
 from marquee.streaming import ingest as ST
 from marquee.streaming import lookups as SL
 
@@ -507,7 +507,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned = checkpointed(spark, clean_movies(spark, data_dir))
+    cleaned = written_once(spark, clean_movies(spark, data_dir))
     return R.combine_sections(R.profile_sections(cleaned))
 
 

@@ -24,7 +24,7 @@ from marquee.operators.untyped import profile_text_columns
 from marquee.schema import MOVIE_COLUMN_NAMES, NUMERIC_COLUMNS, STORED_COLUMN_NAMES, TEXT_COLUMNS
 from marquee.sources.csv_files import read_any_csv
 from marquee.sources.exports import write_json_rows
-from marquee.sources.storage import commit_folder, make_dirs, staging_path
+from marquee.sources.storage import commit_folder, make_dirs, staging_path, written_once
 
 
 def combine_sections(sections: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,22 +75,25 @@ def exploration_sections(movies: DataFrame) -> dict[str, DataFrame]:
 def profile_sections(df: DataFrame) -> dict[str, DataFrame]:
     """A full profile of the 28 movie columns of ``df``.
 
-    The quartiles and the per-column counts (one row per column each) are
-    computed once and shared by the sections that need them.
+    The values of every column are counted once, and these counts, the
+    quartiles and the per-column totals are shared by the sections that need
+    them.
     """
     cols = [c for c in MOVIE_COLUMN_NAMES if c in df.columns]
     numeric = [c for c in NUMERIC_COLUMNS if c in cols]
     text = [c for c in TEXT_COLUMNS if c in cols]
     quarts = S.quartiles(df, numeric).checkpoint(eager=True)
-    columns = P.profile_columns(df, cols).checkpoint(eager=True)
+    counts = written_once(df.sparkSession, P.value_counts(df, cols))
+    text_counts = counts.where(F.col("column_name").isin(text))
+    columns = P.profile_columns(df, cols, counts).checkpoint(eager=True)
     return {
         "overview": P.profile_overview(df, cols),
         "columns": columns,
         "numeric_summary": S.summary_stats(df, numeric, quarts),
         "numeric_shape": P.profile_numeric(df, numeric, quarts),
         "histogram": P.profile_histogram(df, numeric),
-        "top_values": P.profile_top_values(df, text),
-        "text": P.profile_text(df, text),
+        "top_values": P.profile_top_values(df, text, counts=text_counts),
+        "text": P.profile_text(df, text, text_counts),
         "correlation": S.correlation_matrix(df),
         "rank_correlation": S.rank_correlation(df),
         "missing_patterns": P.profile_missing_patterns(df, cols),

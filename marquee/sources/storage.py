@@ -45,6 +45,17 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(spark: SparkSession, df):
+    """As :func:`checkpointed`, but kept as compressed columns.
+
+    For wide frames: they take far less disk, and each later job reads only
+    the columns it uses.
+    """
+    path = new_workspace(spark, "frame")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -108,3 +108,15 @@ def test_approximate_reports_stay_within_bounds(spark, small_dir):
         for v, n in vals.items():
             if n > kth + 0.02 * total:
                 assert v in reported
+
+
+def test_shared_value_counts_give_the_same_profile(spark):
+    df = spark.createDataFrame([("é", None), ("é", None), ("abc", None), (None, None)], "a string, b string")
+    cols = ["a", "b"]
+    counts = P.value_counts(df, cols)
+    for alone, shared in (
+        (P.profile_columns(df, cols), P.profile_columns(df, cols, counts)),
+        (P.profile_top_values(df, cols), P.profile_top_values(df, cols, counts=counts)),
+        (P.profile_text(df, cols), P.profile_text(df, cols, counts)),
+    ):
+        assert sorted(map(str, shared.collect())) == sorted(map(str, alone.collect())) != []
