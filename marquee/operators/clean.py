@@ -127,20 +127,21 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return df.repartition(cores, *keys) if keys else df.repartition(cores)
 
 
-def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
+def parse_lines(rows: DataFrame, files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed feed lines joined with what each file's header says.
 
     Output: src_file, src_line, the 28 typed movie columns, then landed_at and
-    file_valid (header validation) for ordering and filtering. A movie column
-    absent from the file's normalized header is NULL.
+    file_valid (header validation) for ordering and filtering, and any ``keep``
+    columns of ``files``. A movie column absent from the file's normalized
+    header is NULL.
 
     The file table contributes one row per file (landing time, validity and
     a bitmask of the columns its header holds), so the join adds three small
     values to each line. Each numeric value's number is extracted once, in a
     first projection, and typed in a second.
     """
-    manifest = check_headers(files, keep=["landed_at"]).select(
-        "src_file", "landed_at", F.col("valid").alias("file_valid"),
+    manifest = check_headers(files, keep=["landed_at", *keep]).select(
+        "src_file", "landed_at", *keep, F.col("valid").alias("file_valid"),
         header_mask(F.col("column_names")).alias("_mask"),
     )
     joined = spread(rows, ("src_file", "src_line")).join(manifest, "src_file")
@@ -149,7 +150,7 @@ def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
         for i, name in enumerate(MOVIE_COLUMN_NAMES)
     }
     staged = joined.select(
-        "src_file", F.col("src_line").cast("bigint").alias("src_line"), "landed_at", "file_valid",
+        "src_file", F.col("src_line").cast("bigint").alias("src_line"), "landed_at", "file_valid", *keep,
         *[
             F.when(present[name], parse_text(F.col(name))).alias(name)
             for name in TEXT_COLUMNS
@@ -167,7 +168,7 @@ def parse_lines(rows: DataFrame, files: DataFrame) -> DataFrame:
             typed.append(whole_from_number(F.col(name)).alias(name))
         else:
             typed.append(double_from_number(F.col(name)).alias(name))
-    return staged.select("src_file", "src_line", *typed, "landed_at", "file_valid")
+    return staged.select("src_file", "src_line", *typed, "landed_at", "file_valid", *keep)
 
 
 def extract_movies(lines: DataFrame) -> DataFrame:

@@ -72,11 +72,8 @@ def max_id(stored: DataFrame) -> Column:
 
 def assign_ids(new: DataFrame, stored: DataFrame, order: Column | None = None) -> DataFrame:
     """Give rows ids max(stored id)+1, +2, ... in ``order`` (default source order), no gaps."""
-    order = source_order() if order is None else order
-    positioned = with_position(new.withColumn("_order", order), ["_order"], "_position")
-    return positioned.withColumn("id", max_id(stored) + F.col("_position")).drop(
-        "_order", "_position"
-    )
+    positioned = with_position(new, SOURCE_ORDER if order is None else [order], "_position")
+    return positioned.withColumn("id", max_id(stored) + F.col("_position")).drop("_position")
 
 
 def rows_to_append(clean: DataFrame, stored: DataFrame, year_style: str = "float") -> DataFrame:

@@ -15,18 +15,21 @@ from marquee.operators.load import SOURCE_ORDER, assign_ids, new_rows, source_or
 from marquee.schema import KEY_COLUMNS, MOVIE_COLUMN_NAMES, STORED_COLUMN_NAMES
 
 
-def _latest_known() -> list[Column]:
-    """Per movie column, the value of the last line of a group that has one."""
-    return [F.max_by(c, F.when(F.col(c).isNotNull(), source_order())).alias(c) for c in MOVIE_COLUMN_NAMES]
+def _latest_known(order: Column | None = None) -> list[Column]:
+    """Per movie column, the value of the last line of a group, in ``order`` (default source order), that has one."""
+    order = source_order() if order is None else order
+    return [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in MOVIE_COLUMN_NAMES]
 
 
-def latest_values(keyed: DataFrame) -> DataFrame:
+def latest_values(keyed: DataFrame, order: Column | None = None) -> DataFrame:
     """One row per unique_key: the latest known value of each movie column, and where its first line stands.
 
     ``keyed`` has typed lines before missing amounts are filled. The maxima are
     combined within each task, so a movie sent very often costs one row per task.
+    Every column's maximum travels with its line's ``order``, so a short
+    equivalent of the source order saves most of what is shuffled.
     """
-    return keyed.groupBy("unique_key").agg(*_latest_known(), F.min(source_order()).alias("first")).select(
+    return keyed.groupBy("unique_key").agg(*_latest_known(order), F.min(source_order()).alias("first")).select(
         "unique_key", *MOVIE_COLUMN_NAMES, *[F.col("first")[c].alias(c) for c in SOURCE_ORDER])
 
 
@@ -46,7 +49,9 @@ def refreshed(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
 def unseen(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """Movies not stored yet, with the ids an insert-only load would give them."""
-    added = fill_numeric(assign_ids(new_rows(latest, stored), stored))
+    # Only keys and places are compared and numbered; the values join once the ids are known.
+    ids = assign_ids(new_rows(latest.select("unique_key", *SOURCE_ORDER), stored), stored).select("unique_key", "id")
+    added = fill_numeric(latest.join(ids, "unique_key"))
     return added.select(*STORED_COLUMN_NAMES, F.lit("appended").alias("change"))
 
 

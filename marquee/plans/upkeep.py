@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from marquee.operators import clean as C
 from marquee.operators import refresh
 from marquee.operators.load import with_unique_key
+from marquee.operators.positions import with_position
 from marquee.plans import etl
 from marquee.schema import STORED_COLUMN_NAMES
 from marquee.sources import movie_table
-from marquee.sources.storage import checkpointed, discard_folder
+from marquee.sources.storage import checkpointed, discard_folder, written_once
 
 
 @dataclass
@@ -53,8 +54,9 @@ def update_table(spark: SparkSession, rows: DataFrame, files: DataFrame, table:
     lines changes nothing.
     """
     table = movie_table.as_table(table)
-    lines = C.drop_missing_keys(C.parse_lines(rows, files).where("file_valid"))
-    latest = checkpointed(spark, refresh.latest_values(with_unique_key(lines)))
+    numbered = with_position(files, ["landed_at", "src_file"], "file_number")
+    lines = C.drop_missing_keys(C.parse_lines(rows, numbered, ["file_number"]).where("file_valid"))
+    latest = written_once(spark, refresh.latest_values(with_unique_key(lines), F.struct("file_number", "src_line")))
     stored = table.read(spark)
     return _replace(spark, table, refresh.refreshed(stored, latest).unionByName(refresh.unseen(stored, latest)))
 

@@ -2,9 +2,11 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.operators import clean, refresh
 from marquee.operators.load import with_unique_key
+from marquee.operators.positions import with_position
 from marquee.plans import etl, queries, upkeep
 from marquee.schema import MOVIE_COLUMN_NAMES
 from marquee.sources import movie_table, tables
@@ -181,3 +183,11 @@ def test_withdrawal_equals_a_load_of_the_remaining_files(spark, small_dir):
     etl.load_new_movies(spark, lines, table)
     want, found = table.read(spark).drop("id"), queries.withdraw_files(spark, small_dir).drop("id")
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
+def test_latest_values_by_file_number_equal_those_by_source_order(spark, feed):
+    rows, files = feed
+    numbered = with_position(files, ["landed_at", "src_file"], "file_number")
+    lines = with_unique_key(clean.drop_missing_keys(clean.parse_lines(rows, numbered, ["file_number"]).where("file_valid")))
+    short = refresh.latest_values(lines, F.struct("file_number", "src_line"))
+    assert sorted(map(str, short.collect())) == sorted(map(str, refresh.latest_values(lines).collect()))
