@@ -10,7 +10,8 @@ search text against every title. It is done without pairing texts with
 titles: each title is cut into the substrings that may be search texts, and
 a text meets only the first title with an equal substring. Only texts with
 wildcards inside are checked as patterns, against the titles that hold their
-longest literal part. Repeated texts are answered once.
+longest literal part. Repeated texts are answered once, and equal titles are
+cut once, for the lowest id among them.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ DEFAULT_LIST_LIMIT = 15
 START = 3
 # A text with wildcards whose longest part is in more titles than this scans them by id window.
 HEAVY_POSTINGS = 10_000
+# Bits that say which substrings may be search texts; a shared bit costs time, never an answer.
+MARKS = 2**24
 NOT_FOUND_BODY = '{"detail":"Movie not found."}'
 
 
@@ -77,26 +80,42 @@ def _places(parts: DataFrame, titled: DataFrame) -> DataFrame:
     and is never paired with single texts. Joining on ``part`` drops the cuts
     that are no part.
     """
-    begin = F.substring("part", 1, START).alias("start")
+    # Beginnings meet by their hashes, far faster than as texts; one that two share only adds cuts.
+    begin = F.xxhash64(F.substring("part", 1, START)).alias("start")
     starts = parts.select(begin, F.length("part").alias("size")).groupBy("start").agg(F.collect_set("size").alias("sizes"))
     positions = titled.where("lt != ''").select(
         "id", "lt", F.length("lt").alias("chars"), F.explode(F.sequence(F.lit(1), F.length("lt"))).alias("at"))
     # A start shorter than START is a whole part, so each length is looked up.
-    begins = positions.select("*", F.explode(F.array(*[F.substring("lt", F.col("at"), n) for n in range(1, START + 1)])).alias("start"))
+    begins = positions.select("*", F.explode(F.array(*map(F.lit, range(1, START + 1)))).alias("n")).withColumn(
+        "start", F.xxhash64(F.substring("lt", F.col("at"), F.col("n"))))
     cuts = begins.join(F.broadcast(starts), "start").select("id", "lt", "chars", "at", F.explode("sizes").alias("size"))
     return cuts.where(F.col("at") + F.col("size") <= F.col("chars") + 1).select(
         F.substring("lt", F.col("at"), F.col("size")).alias("part"), "id", "lt")
 
 
+def _likely_parts(cuts: DataFrame, parts: DataFrame) -> DataFrame:
+    """The ``cuts`` that are one of the ``parts``, and few others.
+
+    Each part sets one of ``MARKS`` bits, so this table stays small however
+    many parts there are. Most cuts are no part and go before any shuffle.
+    """
+    def marked(frame: DataFrame) -> DataFrame:
+        mark = F.pmod(F.xxhash64("part"), F.lit(MARKS))
+        return frame.withColumn("mark", mark).withColumns(
+            {"place": F.shiftright("mark", 6), "bit": F.expr("shiftleft(1L, cast(mark % 64 AS int))")})
+
+    places = marked(parts).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    return marked(cuts).join(F.broadcast(places), "place").where("bits & bit != 0").select(cuts.columns)
+
+
 def resolve_titles(texts: DataFrame, movies: DataFrame) -> DataFrame:
     """(text, movie_id) for each distinct non-NULL text: lowest matching id or NULL."""
     spark = movies.sparkSession
     searched = checkpointed(spark, _search_texts(texts))
-    titled = spread(movies.where(F.col("movie_title").isNotNull()), ("id",)).select(
-        "id", F.lower("movie_title").alias("lt")
-    )
+    titles = movies.where(F.col("movie_title").isNotNull()).groupBy(F.lower("movie_title").alias("lt"))
+    titled = spread(checkpointed(spark, titles.agg(F.min("id").alias("id"))), ("id",))
     parts = searched.select("part").where("part != ''").distinct()
-    held = _places(parts, titled).groupBy("part").agg(F.min("id").alias("movie_id"), F.count(F.lit(1)).alias("freq"))
+    held = _likely_parts(_places(parts, titled), parts).groupBy("part").agg(F.min("id").alias("movie_id"), F.count(F.lit(1)).alias("freq"))
     # Every part that some title holds, with the first such title.
     first = checkpointed(spark, parts.join(held, "part"))
 

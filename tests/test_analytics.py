@@ -146,6 +146,18 @@ def test_titles_are_cut_alike_however_many_texts_are_searched(spark):
     assert cuts == [60, 60]
 
 
+def test_equal_titles_are_cut_once_and_few_other_cuts_are_grouped(spark, monkeypatch):
+    # Titles and texts are made up; case alone tells some titles apart.
+    cuts, places = [], LK._places
+    monkeypatch.setattr(LK, "_places", lambda *args: cuts.append(places(*args)) or cuts[-1])
+    movies = _cat(spark, [{"movie_title": t} for t in ["The Film 1", "THE FILM 1", "the film 2"] * 20])
+    texts = spark.createDataFrame([("the film 2",), ("The Film 9",), ("FILM 1",)], "text string")
+    assert {r.text: r.movie_id for r in LK.resolve_titles(texts, movies).collect()} == {"the film 2": 3, "The Film 9": None, "FILM 1": 1}
+    assert cuts[0].count() == 4
+    parts = spark.createDataFrame([("the film 2",), ("film 1",)], "part string")
+    assert sorted(r.part for r in LK._likely_parts(cuts[0], parts).collect()) == ["film 1", "the film 2"]
+
+
 def test_searches_with_wildcards_inside_equal_single_searches(spark, monkeypatch):
     # Titles are made up for the test.
     movies = catalog(spark, [{"id": i * 900 + 1, "movie_title": f"The {w} House {i}"} for i, w in enumerate(["Old", "Új", "", "100%", "a.b", "夜明けの"] * 3)])
