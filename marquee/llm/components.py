@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import checkpointed
+from marquee.sources.storage import checkpointed, shuffles_freed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _state(edges: DataFrame) -> tuple:
     """A count and checksum that change with the edges."""
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    with shuffles_freed(edges.sparkSession):
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
 def _point_to_least(edges: DataFrame, moved) -> DataFrame:

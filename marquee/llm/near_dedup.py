@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.llm.exact_dedup import decode, encode
 from marquee.llm.words import mix, words_of
-from marquee.sources.storage import checkpointed
+from marquee.sources.storage import checkpointed, shuffles_freed
 
 #: Band values per collection and minhashes per value. A pair of similarity s is
 #: missed by all tables with chance 2 * (1 - s**ROWS)**BANDS at most: 0.0006 at 0.8.
@@ -213,7 +213,8 @@ def _pairs_apart(members: DataFrame, classed, percent: int, most_together: int)
     can share if these are the first they share: them and all that follows.
     """
     spark = members.sparkSession
-    counted = members.select("members").mapInArrow(_repeated_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    with shuffles_freed(spark):
+        counted = members.select("members").mapInArrow(_repeated_shingles, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     common = np.zeros(COUNTERS, np.int64)
     common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     early = members.select("node", "members").mapInArrow(

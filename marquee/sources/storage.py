@@ -11,9 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Whether a query's shuffle files are removed when it ends, not when memory is next cleared.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set up from ``spark.checkpoint.dir``."""
@@ -30,14 +35,31 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries on frames that are made in here leave no shuffle files.
+
+    Otherwise these stay until the session happens to clear its memory, and
+    over the many steps of a long job they take far more disk than the input.
+    """
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def checkpointed(spark: SparkSession, df):
     """``df`` written once to the shared checkpoint folder and read from there.
 
     Cuts the lineage of a frame that several later jobs read, so they do not
-    each recompute it, and survives the loss of executors.
+    each recompute it, and survives the loss of executors. The shuffle
+    files of this step go as soon as it is written.
     """
     shared_dir(spark)
-    return df.checkpoint(eager=True)
+    with shuffles_freed(spark):
+        return df.select("*").checkpoint(eager=True)
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
