@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import checkpointed, shuffles_freed
+from marquee.sources.storage import checkpointed_step, shuffles_freed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,17 +14,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its smallest
     neighbour to the larger ones, then to the smaller ones. Paths shrink about
     by half each time, and no node ever holds more than its own edges. Minima
-    are aggregated before they are shuffled, and each round is checkpointed once.
+    are aggregated before they are shuffled, and each round is checkpointed_step once.
     Edges that already point to their roots take a single round.
     """
     spark = edges.sparkSession
-    edges = checkpointed(spark, edges.select(
+    edges = checkpointed_step(spark, edges.select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     before = _state(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _point_to_least(both, F.col("b") > F.col("a"))
-        edges = checkpointed(spark, _point_to_least(edges, F.lit(True)))
+        edges = checkpointed_step(spark, _point_to_least(edges, F.lit(True)))
         state = _state(edges)
         if state == before:
             roots = edges.select("b").distinct()

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.llm.exact_dedup import decode, encode
 from marquee.llm.words import mix, words_of
-from marquee.sources.storage import checkpointed, shuffles_freed
+from marquee.sources.storage import checkpointed_step, shuffles_freed
 
 #: Band values per collection and minhashes per value. A pair of similarity s is
 #: missed by all tables with chance 2 * (1 - s**ROWS)**BANDS at most: 0.0006 at 0.8.
@@ -219,7 +219,7 @@ def _pairs_apart(members: DataFrame, classed, percent: int, most_together: int)
     common[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     early = members.select("node", "members").mapInArrow(
         _early_shingles(percent, spark.sparkContext.broadcast(common), most_together), "node long, size long, early array<long>")
-    early = checkpointed(spark, classed(early.withColumn("class", F.col("node")), "class"))
+    early = checkpointed_step(spark, classed(early.withColumn("class", F.col("node")), "class"))
 
     def keyed(sets: DataFrame, before: int, *key: str) -> DataFrame:
         """Keys that add one more shingle to the `before` shingles of a key so far."""
@@ -236,7 +236,7 @@ def _pairs_apart(members: DataFrame, classed, percent: int, most_together: int)
         classes = held.groupBy("key", "class").agg(F.count("*").alias("n"), F.sum(later).alias("later")).groupBy("key").agg(
             F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("largest"), F.sum("n").alias("n"), F.sum("later").alias("later"))
         spared = WORTH * (F.col("n") * F.col("n") - F.col("largest.n") * F.col("largest.n"))
-        held = checkpointed(spark, held.join(classes.where("classes > 1").select(
+        held = checkpointed_step(spark, held.join(classes.where("classes > 1").select(
             "key", F.col("largest.class").alias("largest"), (F.lit(together < most_together) & (spared > F.col("later"))).alias("crowded")), "key"))
         pairs.append(_pairs(held.where("NOT crowded"), percent))
         crowded = held.where("crowded")
@@ -283,7 +283,7 @@ def near_duplicates(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), lower_ascii(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    rows = checkpointed(spark, texts.mapInArrow(
+    rows = checkpointed_step(spark, texts.mapInArrow(
         _find_sets(shingle_words), f"doc_id {id_type}, row long, n_shingles long, node long, keys array<long>, near array<long>"))
 
     same_key = Window.partitionBy("key")
@@ -297,17 +297,17 @@ def near_duplicates(
     partners = met.unionByName(here).where("node <> other").groupBy(*pair).agg(F.count("*").alias("count"), F.min("other").alias("a"))
     partners = partners.withColumn("b", F.when(F.col("a") == F.col("low"), F.col("high")).otherwise(F.col("low")))
     partners = partners.withColumn("turn", F.row_number().over(Window.partitionBy("b").orderBy(F.desc("count"), "a")))
-    partners = checkpointed(spark, partners.select("a", "b", "turn"))
+    partners = checkpointed_step(spark, partners.select("a", "b", "turn"))
 
     asked = partners.select(F.col("a").alias("node")).unionByName(partners.select(F.col("b").alias("node"))).distinct()
-    members = checkpointed(spark, texts.select("text").mapInArrow(_packed_sets(shingle_words), "node long, members binary").join(
+    members = checkpointed_step(spark, texts.select("text").mapInArrow(_packed_sets(shingle_words), "node long, members binary").join(
         asked, "node", "left_semi").dropDuplicates(["node"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Links between the classes of those pairs of nodes that are alike enough."""
         right = pairs.join(members.select(F.col("node").alias("b"), F.col("members").alias("right")), "b")
         both = right.join(members.select(F.col("node").alias("a"), F.col("members").alias("left")), "a")
-        return checkpointed(spark, both.select("a", "b", "left", "right", "a_class", "b_class").mapInArrow(_confirm(percent), "a long, b long"))
+        return checkpointed_step(spark, both.select("a", "b", "left", "right", "a_class", "b_class").mapInArrow(_confirm(percent), "a long, b long"))
 
     found = []
 
@@ -330,8 +330,8 @@ def near_duplicates(
     placed = classed(rows.drop("keys", "near").withColumn("class", F.col("node")), "class").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.col("class")).otherwise(F.col("row")))
     group = ["group", (F.col("n_shingles") > 0).alias("worded")]
-    placed = checkpointed(spark, placed.select("doc_id", "row", "n_shingles", *group))
-    first = checkpointed(spark, placed.groupBy("group", "worded").agg(
+    placed = checkpointed_step(spark, placed.select("doc_id", "row", "n_shingles", *group))
+    first = checkpointed_step(spark, placed.groupBy("group", "worded").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")))
     return placed.join(first, ["group", "worded"]).select(
         "doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("first.row") == F.col("row")).alias("kept"))

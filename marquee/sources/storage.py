@@ -54,12 +54,19 @@ def checkpointed(spark: SparkSession, df):
     """``df`` written once to the shared checkpoint folder and read from there.
 
     Cuts the lineage of a frame that several later jobs read, so they do not
-    each recompute it, and survives the loss of executors. The shuffle
-    files of this step go as soon as it is written.
+    each recompute it, and survives the loss of executors.
     """
     shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
+def checkpointed_step(spark: SparkSession, df):
+    """As :func:`checkpointed`, and the step's shuffle files go as soon as it is written.
+
+    Not for frames that build on persisted ones, which may need those files again.
+    """
     with shuffles_freed(spark):
-        return df.select("*").checkpoint(eager=True)
+        return checkpointed(spark, df.select("*"))
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:

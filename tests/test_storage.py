@@ -5,7 +5,7 @@ import time
 from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
-from marquee.sources.storage import FREE_SHUFFLES, checkpointed
+from marquee.sources.storage import FREE_SHUFFLES, checkpointed_step
 
 
 def _shuffle_files(spark):
@@ -15,7 +15,7 @@ def _shuffle_files(spark):
 
 def test_steps_leave_no_shuffle_files(spark):
     before, setting = _shuffle_files(spark), spark.conf.get(FREE_SHUFFLES)
-    counts = checkpointed(spark, spark.range(1000).groupBy((F.col("id") % 7).alias("a")).count())
+    counts = checkpointed_step(spark, spark.range(1000).groupBy((F.col("id") % 7).alias("a")).count())
     assert {r.a: r["count"] for r in counts.collect()} == {i: 143 if i < 6 else 142 for i in range(7)}
     connected_components(spark.createDataFrame([(i, i + 1) for i in range(9)], "a long, b long"))
     for _ in range(50):  # files are removed in the background
