profile_csv: read each CSV once for its profile

Symptom: the profile of a CSV parsed the whole file three times and shuffled every distinct text twice.
Evidence: the plan had three CSV scans per file, as the kind of each column was worked out first and then joined to the same counted fields.
Fix: count the fields once, keep for each column both the count of its texts and that of its numbers, and pick one when all values are known. The two joins on the way are gone.
Effect: at 1 GB of input CPU 1900 -> 1253 s, shuffle 3.39 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 9.70 -> 3.76 GB, longest task 63 -> 51 s, peak JVM execution memory of a task 470 -> 436 MB; at 6 GB of input CPU 9899 -> 6029 s, shuffle 16.19 -> 8.57 GB, spill 2.00 -> 1.00 GB, read 58.66 -> 22.68 GB, longest task 97 -> 82 s, peak JVM execution memory of a task 1275 -> 1309 MB; with hot keys, at 1 GB of input CPU 1992 -> 1275 s, shuffle 3.36 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 9.71 -> 3.76 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -74,7 +74,7 @@ def profile_text_columns(df: DataFrame) -> DataFrame:
     without values), n_missing, n_distinct (numbers compared as numbers, text
     exactly), top_n (occurrences of the most frequent value), and mean, min_value
     and max_value of number columns. Equal fields are counted within each task
-    first; everything else is worked out from those counts.
+    first; everything else is worked out from those counts, so ``df`` is read once.
     """
     spark, names = df.sparkSession, df.columns
     columns = spark.createDataFrame(list(enumerate(names)), "at int, column_name string")
@@ -82,18 +82,23 @@ def profile_text_columns(df: DataFrame) -> DataFrame:
         return columns.selectExpr("column_name", "'' kind", "0L n_missing", "0L n_distinct", "0L top_n", "0D mean", "0D min_value", "0D max_value")
     fields = df.toDF(*[f"c{i}" for i in range(len(names))]).select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("at"), F.col(f"c{i}").alias("raw")) for i in range(len(names))])))
-    counted = fields.groupBy("at", "raw").agg(F.count("*").alias("n"))
-    counted = counted.withColumn("missing", F.col("raw").isNull() | is_missing_token(F.col("raw"))).withColumn(
-        "number", F.when(~F.col("missing"), number_text(F.col("raw"))))
-    kinds = counted.groupBy("at").agg(
-        F.coalesce(F.sum(F.when(F.col("missing"), F.col("n"))), F.lit(0)).alias("n_missing"), F.bool_and(F.col("number") != "").alias("numeric"))
-    values = counted.where(~F.col("missing")).join(F.broadcast(kinds.select("at", "numeric")), "at")  # one row per column
+    counted = fields.groupBy("at", "raw").agg(F.count("*").alias("n")).select(
+        "at", "n", (F.col("raw").isNull() | is_missing_token(F.col("raw"))).alias("missing"), number_text(F.col("raw")).alias("number"))
+    # Only all values of a column tell whether it is text, so both counts are kept. Missing fields share the value '', texts share NULL.
     same_number = F.coalesce(whole_from_number(F.col("number")).cast("string"), double_from_number(F.col("number")).cast("string"))
-    values = values.groupBy("at", F.when(F.col("numeric"), same_number).otherwise(F.col("raw")).alias("value")).agg(
-        F.sum("n").alias("n"), F.first(F.when(F.col("numeric"), double_from_number(F.col("number")))).alias("number"))
+    values = counted.groupBy("at", F.when(F.col("missing"), "").otherwise(same_number).alias("value")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_texts"), F.max("n").alias("top_text"), F.max(double_from_number(F.col("number"))).alias("number"))
+    missing, is_number = F.col("value").eqNullSafe(""), F.col("number").isNotNull()
     shape = values.groupBy("at").agg(
-        F.count("*").alias("n_distinct"), F.max("n").alias("top_n"), (F.sum(F.col("number") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.sum(F.when(missing, F.col("n"))).alias("n_missing"), F.bool_and(F.when(~missing, is_number)).alias("numeric"),
+        F.sum(F.when(~missing, F.col("n_texts"))).alias("n_texts"), F.max(F.when(~missing, F.col("top_text"))).alias("top_text"),
+        F.count("number").alias("n_numbers"), F.max(F.when(is_number, F.col("n"))).alias("top_number"),
+        (F.sum(F.col("number") * F.col("n")) / F.sum(F.when(is_number, F.col("n")))).alias("mean"),
         F.min("number").alias("min_value"), F.max("number").alias("max_value"))
-    return columns.join(kinds, "at", "left").join(shape, "at", "left").select(
-        "column_name", F.when(F.col("numeric"), "number").when(~F.col("numeric"), "text").alias("kind"),
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_missing", "n_distinct", "top_n")], "mean", "min_value", "max_value")
+    numeric = F.col("numeric")
+    return columns.join(shape, "at", "left").select(
+        "column_name", F.when(numeric, "number").when(~numeric, "text").alias("kind"),
+        F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
+        F.coalesce(F.when(numeric, F.col("n_numbers")).otherwise(F.col("n_texts")), F.lit(0)).cast("bigint").alias("n_distinct"),
+        F.coalesce(F.when(numeric, F.col("top_number")).otherwise(F.col("top_text")), F.lit(0)).cast("bigint").alias("top_n"),
+        *[F.when(numeric, F.col(c)).alias(c) for c in ("mean", "min_value", "max_value")])

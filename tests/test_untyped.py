@@ -45,6 +45,19 @@ def test_profile_of_any_csv(spark, csv_path, tmp_path):
         ("a", None, 0, 0, 0, None, None, None), ("b", None, 0, 0, 0, None, None, None)]
 
 
+def test_profile_reads_its_input_once(spark, csv_path):
+    found = untyped.profile_text_columns(read_any_csv(spark, csv_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan csv") == 1
+
+
+def test_profile_of_columns_with_numbers_texts_and_gaps(spark):
+    rows = [("1", "1", None, "-0"), ("1.0", "01", "", "0.0"), ("x", "1.0", "NA", None), ("x", None, None, "1e999"), ("NA", " 1 ", "null", "7"), (None, "2", "NA", "7.0")]
+    found = untyped.profile_text_columns(spark.createDataFrame([*rows, rows[2]], "mixed string, numbers string, empty string, wide string"))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        "mixed": ("text", 2, 3, 3, None, None, None), "numbers": ("number", 1, 2, 5, pytest.approx(7 / 6), 1.0, 2.0),
+        "empty": (None, 7, 0, 0, None, None, None), "wide": ("number", 2, 3, 2, math.inf, 0.0, math.inf)}
+
+
 def test_written_tables_read_back_as_text(spark, tmp_path):
     df = spark.sql("SELECT 1.10BD AS d, timestamp'2026-01-02 03:04:05.678901' AS t, ' \"x\\\\ ' AS s, CAST(NULL AS int) AS `n.o`")
     write_csv(df, str(tmp_path / "out"))
