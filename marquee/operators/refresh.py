@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.operators.clean import fill_numeric
 from marquee.operators.load import SOURCE_ORDER, assign_ids, new_rows, source_order, with_unique_key
 from marquee.schema import KEY_COLUMNS, MOVIE_COLUMN_NAMES, STORED_COLUMN_NAMES
+from marquee.sources.storage import shuffles_freed, written_once
 
 
 def _latest_known(order: Column | None = None) -> list[Column]:
@@ -103,16 +104,21 @@ def without_files(stored: DataFrame, withdrawn: DataFrame, remaining: DataFrame)
     are. A row from a withdrawn file takes the values of its movie's first line
     in `remaining` (cleaned lines with keys), keeping its id. ``change`` is then
     'changed', or 'resupplied' if the values are the same; without such a line
-    it is 'removed'.
+    it is 'removed'. Only rows from withdrawn files are looked up, and these are
+    written once; all others pass through. The shuffle files of that step go at
+    once, so neither frame should build on persisted ones.
     """
-    marked = stored.join(withdrawn.select("src_file", F.lit(True).alias("faulty")), "src_file", "left")
-    asked = stored.join(withdrawn, "src_file", "left_semi").select("unique_key").distinct()
+    faulty = stored.join(withdrawn, "src_file", "left_semi")
     values = F.struct(*MOVIE_COLUMN_NAMES)
-    first = remaining.join(asked, "unique_key", "left_semi").groupBy("unique_key").agg(
+    # Combined within each task, so a movie sent very often costs one row per task.
+    first = remaining.groupBy("unique_key").agg(
         F.min_by(F.struct(values.alias("values"), "src_file", "landed_at"), source_order()).alias("news"))
-    found = marked.join(first.withColumn("faulty", F.lit(True)), ["unique_key", "faulty"], "left")
     same = values.eqNullSafe(F.col("news.values"))
-    return found.select(
+    news = faulty.join(first, "unique_key", "left").select(
         "id", *[F.when(F.col("news").isNotNull(), F.col("news.values")[c]).otherwise(F.col(c)).alias(c) for c in MOVIE_COLUMN_NAMES],
         "unique_key", *[F.coalesce(F.col("news")[c], F.col(c)).alias(c) for c in ("src_file", "landed_at")],
-        F.when(F.col("faulty"), F.when(F.col("news").isNull(), "removed").when(same, "resupplied").otherwise("changed")).alias("change"))
+        F.when(F.col("news").isNull(), "removed").when(same, "resupplied").otherwise("changed").alias("change"))
+    with shuffles_freed(stored.sparkSession):
+        replaced = written_once(stored.sparkSession, news)
+    untouched = stored.join(withdrawn, "src_file", "left_anti").withColumn("change", F.lit(None).cast("string"))
+    return untouched.select(*replaced.columns).unionByName(replaced)

@@ -30,16 +30,24 @@ class Upkeep:
     counts: dict[str, int] = field(default_factory=dict)
 
 
-def _replace(spark: SparkSession, table: movie_table.MovieTable, rows: DataFrame, origin: tuple[str, ...] = ()) -> Upkeep:
+def _changes(marked: DataFrame) -> dict[str, int]:
+    """How many rows have each mark in their ``change`` column."""
+    return {r.change: r["count"] for r in marked.where("change IS NOT NULL").groupBy("change").count().collect()}
+
+
+def _replace(
+    spark: SparkSession, table: movie_table.MovieTable, rows: DataFrame, origin: tuple[str, ...] = (), counts: dict[str, int] | None = None
+) -> Upkeep:
     """Make ``rows`` the table's contents unless their ``change`` column marks no row.
 
-    ``origin`` columns are stored with them.
+    ``origin`` columns are stored with them. The marks are counted in what was
+    written, unless the caller has their ``counts``.
     """
     replaced = movie_table.current_folder(spark, table.path)
     staging = movie_table.new_version(spark, table.path)
     movie_table.append_load(spark, staging, rows, "rewritten", ("change", *origin))
-    written = movie_table.read_load(spark, staging, "rewritten", "change string")
-    counts = {r.change: r["count"] for r in written.where("change IS NOT NULL").groupBy("change").count().collect()}
+    if counts is None:
+        counts = _changes(movie_table.read_load(spark, staging, "rewritten", "change string"))
     if counts:
         movie_table.publish_version(spark, table.path, staging, replaced)
     else:
@@ -118,13 +126,10 @@ def withdraw_files(
     movie_table.withdraw(spark, table.path, withdrawn)
     lines = C.clean_lines(C.parse_lines(rows, files.join(withdrawn, "src_file", "left_anti")))
     lines = with_unique_key(movie_table.without_withdrawn(spark, table.path, lines))
-    marked = checkpointed(spark, refresh.without_files(table.read_with_origin(spark), withdrawn, lines))
+    marked = refresh.without_files(table.read_with_origin(spark), withdrawn, lines)
+    counts = _changes(marked)
     gone = F.coalesce(F.col("change") == "removed", F.lit(False))
     marked.where(gone).select(*STORED_COLUMN_NAMES, "src_file").write.parquet(removed_path)
-    removed = spark.read.parquet(removed_path).count()
-    stay = marked.where(~gone)
-    if removed:
-        # Rows that stay are rewritten even if none of them changes.
-        stay = stay.withColumn("change", F.coalesce("change", F.lit("kept")))
-    done = _replace(spark, table, stay, movie_table.ORIGIN)
-    return Upkeep(table, {"removed": removed, "changed": done.counts.get("changed", 0)})
+    if counts:
+        _replace(spark, table, marked.where(~gone), movie_table.ORIGIN, counts)
+    return Upkeep(table, {change: counts.get(change, 0) for change in ("removed", "changed")})

@@ -176,6 +176,20 @@ def test_withdrawn_files_leave_no_trace(spark, feed):
     assert {r.id: (r.unique_key, r.gross) for r in table.read(spark).collect()} == after
 
 
+def test_withdrawal_looks_up_rows_of_withdrawn_files_only(spark, feed):
+    rows, files = feed
+    lines = with_unique_key(clean.clean_lines(clean.parse_lines(rows, files.where("src_file <> 'a.csv'"))))
+    sent, old = {"landed_at": ts(1), "src_file": "a.csv"}, "Old_2001.0_Ann"
+    stored = spark.createDataFrame([tuple({**r, **sent, **o}.get(f.name) for f in movie_table.ORIGIN_SCHEMA) for r, o in [
+        ({"id": 1, "unique_key": old}, {"src_file": None}), ({"id": 2, "unique_key": old}, {"src_file": "b.csv"}),
+        ({"id": 3, "unique_key": old}, {}), ({"id": 3, "unique_key": old}, {}), ({"id": 4}, {}), ({"id": 5}, {"src_file": None}),
+    ]], movie_table.ORIGIN_SCHEMA)
+    found = refresh.without_files(stored, spark.createDataFrame([("a.csv",)], "src_file string"), lines)
+    assert sorted((r.id, r.change or "", r.src_file or "", r.movie_title or "") for r in found.collect()) == [
+        (1, "", "", ""), (2, "", "b.csv", ""), (3, "changed", "b.csv", "Old"), (3, "changed", "b.csv", "Old"), (4, "removed", "a.csv", ""), (5, "", "", "")]
+    assert "hashpartitioning(unique_key" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_withdrawal_equals_a_load_of_the_remaining_files(spark, small_dir):
     files = tables.feed_files(spark, small_dir).where("source <> 'partner_upload'")
     lines = clean.clean_lines(clean.parse_lines(tables.feed_rows(spark, small_dir), files))
